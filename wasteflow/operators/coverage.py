@@ -99,11 +99,11 @@ def expand_requests(windows: DataFrame, base: str = BASE_URL) -> DataFrame:
     )
 
 
-def add_requests(requests: DataFrame, planned: DataFrame, run_ts, created_by: str = "planner") -> DataFrame:
-    """Insert planned urls not yet present as PENDING; existing rows are kept."""
-    new = (
+def new_requests(planned: DataFrame, known_urls: DataFrame, run_ts, created_by: str = "planner") -> DataFrame:
+    """PENDING request rows for planned urls that are not among the known ones."""
+    return (
         planned.select("url", "unidade")
-        .join(requests.select("url"), "url", "left_anti")
+        .join(known_urls.select("url"), "url", "left_anti")
         .groupBy("url")
         .agg(F.min("unidade").alias("unidade"))
         .select(
@@ -115,6 +115,11 @@ def add_requests(requests: DataFrame, planned: DataFrame, run_ts, created_by: st
             F.lit(None).cast("string").alias("last_error"),
         )
     )
+
+
+def add_requests(requests: DataFrame, planned: DataFrame, run_ts, created_by: str = "planner") -> DataFrame:
+    """Insert planned urls not yet present as PENDING; existing rows are kept."""
+    new = new_requests(planned, requests, run_ts, created_by)
     return requests.select(new.columns).unionByName(new)
 
 

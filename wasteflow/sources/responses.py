@@ -58,8 +58,10 @@ def registry_records(responses: DataFrame) -> DataFrame:
     )
 
 
-def _lower_keys(m):
-    return F.transform_keys(m, lambda k, v: F.lower(k))
+def _get_ci(m: F.Column, key: str) -> F.Column:
+    """Value of the first map entry whose key equals `key` ignoring case."""
+    hit = F.filter(F.map_entries(m), lambda e: F.lower(e["key"]) == F.lit(key.lower()))
+    return F.try_element_at(hit, F.lit(1))["value"]
 
 
 def partner_entries(responses: DataFrame) -> DataFrame:
@@ -69,36 +71,35 @@ def partner_entries(responses: DataFrame) -> DataFrame:
     then checked for a 14-digit company id and a non-blank address."""
     top = (
         responses.filter((F.col("http_status") == 200) & json_is_valid("body"))
-        .withColumn("m", _lower_keys(F.from_json("body", "map<string,string>")))
-        .filter(~F.coalesce(F.lower(clean_text(F.col("m")["erro"])) == "true", F.lit(False)))
-    )
-    entries = (
-        top.select(
-            "response_id",
-            "fetched_at",
-            F.posexplode(F.from_json(F.col("m")["objetoresposta"], "array<map<string,string>>")).alias(
-                "pos", "e"
-            ),
-        )
-        .withColumn("e", _lower_keys(F.col("e")))
-        .withColumn("unidade", clean_text(F.col("e")["parcodigo"], blank_as_null=True))
-        .filter(F.col("unidade").isNotNull())
+        .withColumn("m", F.from_json("body", "map<string,string>"))
+        .filter(~F.coalesce(F.lower(clean_text(_get_ci(F.col("m"), "erro"))) == "true", F.lit(False)))
     )
+    entries = top.select(
+        "response_id",
+        "fetched_at",
+        F.posexplode(F.from_json(_get_ci(F.col("m"), "objetoResposta"), "array<map<string,string>>")).alias(
+            "pos", "e"
+        ),
+    ).select(
+        "response_id",
+        "fetched_at",
+        "pos",
+        _get_ci(F.col("e"), "parCodigo").try_cast("bigint").cast("string").alias("unidade"),
+        _get_ci(F.col("e"), "parDescricao").alias("par_descricao"),
+        _get_ci(F.col("e"), "jurCnpj").alias("jur_cnpj"),
+        _get_ci(F.col("e"), "paeEndereco").alias("pae_endereco"),
+    ).filter(F.col("unidade").isNotNull())
     first = (
         entries.groupBy("response_id", "unidade")
-        .agg(F.min(F.struct("pos", "fetched_at", "e")).alias("f"))
-        .select("response_id", "unidade", "f.fetched_at", F.col("f.e").alias("e"))
+        .agg(F.min(F.struct("pos", "fetched_at", "par_descricao", "jur_cnpj", "pae_endereco")).alias("f"))
+        .select("response_id", "unidade", "f.*")
     )
+    name = clean_text("par_descricao")
     return (
-        first.withColumn("cpf_cnpj", digits_only(F.col("e")["jurcnpj"]))
-        .withColumn("endereco", clean_text(F.col("e")["paeendereco"]))
+        first.withColumn("cpf_cnpj", digits_only("jur_cnpj"))
+        .withColumn("endereco", clean_text("pae_endereco"))
         .filter((F.length("cpf_cnpj") == 14) & (F.col("endereco") != ""))
-        .withColumn(
-            "nome",
-            F.when(clean_text(F.col("e")["pardescricao"]) == "", F.lit("SEM NOME")).otherwise(
-                clean_text(F.col("e")["pardescricao"])
-            ),
-        )
+        .withColumn("nome", F.when(name == "", F.lit("SEM NOME")).otherwise(name))
         .select("response_id", "fetched_at", "unidade", "cpf_cnpj", "nome", "endereco")
     )
 

@@ -73,6 +73,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path pattern a file stream reads a table from.
+
+    The last character is written as a one-letter glob, which matches the
+    table whether it is a folder of files or a single file."""
+    path = table_path(root, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Collapse rows sharing a key to the smallest row, deterministically.
 
