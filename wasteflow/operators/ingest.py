@@ -81,123 +81,182 @@ PARTY_FIELDS = {
 ROLE_ORDER = ("gen", "car", "rec")
 
 
-def alias_table(spark) -> DataFrame:
-    """One row per (field, alias) with its rank and both match keys."""
-    rows = [
-        (name, rank, alias) for name, _, aliases, _ in FIELDS for rank, alias in enumerate(aliases)
-    ]
-    df = spark.createDataFrame(rows, "field string, alias_rank int, alias string")
-    return df.select(
-        "field", "alias_rank", "alias", F.lower("alias").alias("alias_lower"), header_key("alias").alias("alias_key")
-    )
+# Header rows are among the first rows of a sheet; a row's position in the
+# header-pick key packs (score, earlier row) into one number.
+ROW_SLOTS = 1024
+
+
+def by_file(rows: DataFrame) -> DataFrame:
+    """Sheet rows hash-partitioned by file.
+
+    Every later step of the layout inference and the nesting groups or joins
+    by file (profiles per sheet, header pick, column matching, projection,
+    manifests per file and number), so after this one shuffle they all run
+    within partitions.  A file is bounded in size, so no partition holds an
+    unbounded group; AQE coalesces the partition count to the data."""
+    return rows.repartition("file_name")
+
+
+def header_score(cells: str = "cells") -> F.Column:
+    """Number of cells whose header key contains a hint word.
+
+    The key keeps letters and digits only, so a blank cell never scores."""
+    pattern = "|".join(HEADER_HINTS)
+    return F.size(F.filter(F.col(cells), lambda x: header_key(x).rlike(pattern)))
+
 
+def sheet_profiles(rows: DataFrame) -> DataFrame:
+    """One row per (file, sheet): used area, first row and best header candidate.
 
-def sheet_extents(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("file_name", "sheet_no").agg(
-        (F.max("row_no").cast("bigint") * F.max(F.size("cells")).cast("bigint")).alias("area")
+    A single grouped aggregation over numeric buffers, so Spark combines it
+    map-side before the shuffle.  The best candidate among rows 1..20 is the
+    highest score, the lower row on a tie, packed as score * 1024 + (1023 - row)."""
+    in_scan = F.col("row_no").between(1, HEADER_SCAN_ROWS)
+    pick = header_score().cast("bigint") * ROW_SLOTS + (ROW_SLOTS - 1 - F.col("row_no"))
+    return (
+        rows.groupBy("file_name", "sheet_no")
+        .agg(
+            F.max("row_no").alias("last_row"),
+            F.max(F.size("cells")).alias("last_col"),
+            F.min("row_no").alias("first_row"),
+            F.max(F.when(in_scan, pick)).alias("_pick"),
+        )
+        .select(
+            "file_name",
+            "sheet_no",
+            (F.col("last_row").cast("bigint") * F.col("last_col").cast("bigint")).alias("area"),
+            "first_row",
+            F.floor(F.col("_pick") / ROW_SLOTS).cast("int").alias("best_score"),
+            (ROW_SLOTS - 1 - F.col("_pick") % ROW_SLOTS).cast("int").alias("best_row"),
+        )
     )
 
 
-def choose_sheets(rows: DataFrame) -> DataFrame:
-    """Per file, the sheet with the largest used area; ties go to the lower sheet."""
+def choose_sheets(profiles: DataFrame) -> DataFrame:
+    """Per file, the sheet with the largest used area; ties go to the lower sheet.
+
+    Works on the sheet profiles, one small row per sheet."""
     return (
-        sheet_extents(rows)
-        .groupBy("file_name")
+        profiles.groupBy("file_name")
         .agg(F.max(F.struct("area", (-F.col("sheet_no")).alias("neg"))).alias("best"))
         .select("file_name", (-F.col("best.neg")).alias("sheet_no"))
     )
 
 
-def pick_sheet(rows: DataFrame) -> DataFrame:
-    """The rows of each file's largest sheet, unchanged."""
-    return rows.join(choose_sheets(rows), ["file_name", "sheet_no"], "left_semi")
-
+def _on_file(left: DataFrame, right: DataFrame, how: str, *also: str) -> DataFrame:
+    """Join on the file name, with further equalities checked in the join.
 
-def header_score(cells: str = "cells") -> F.Column:
-    pattern = "|".join(HEADER_HINTS)
-    return F.size(
-        F.filter(F.col(cells), lambda x: ~is_blank(x) & header_key(clean_text(x)).rlike(pattern))
+    Keying the exchange on the file alone lets both sides keep the
+    partitioning of `by_file`, so the join adds no shuffle of sheet rows."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in right.columns])
+    cond = [left["file_name"] == r["_r_file_name"]] + [left[c] == r[f"_r_{c}"] for c in also]
+    out = left.join(r, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return out
+    return out.drop(*[f"_r_{c}" for c in ("file_name", *also)]).select(
+        *left.columns, *[F.col(f"_r_{c}").alias(c) for c in right.columns if c not in ("file_name", *also)]
     )
 
 
-def detect_header(rows: DataFrame, sheets: DataFrame | None = None) -> DataFrame:
+def pick_sheet(rows: DataFrame) -> DataFrame:
+    """The rows of each file's largest sheet, unchanged."""
+    return _on_file(rows, choose_sheets(sheet_profiles(rows)), "left_semi", "sheet_no")
+
+
+def detect_header(rows: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
     """Header row of each file's picked sheet.
 
     Among rows 1..20 the highest hint score wins, the earlier row on a tie;
     with no row scoring, the first row of the sheet."""
-    sheets = choose_sheets(rows) if sheets is None else sheets
-    picked = rows.join(sheets, ["file_name", "sheet_no"], "inner")
-    first_row = picked.groupBy("file_name", "sheet_no").agg(F.min("row_no").alias("first_row"))
-    scored = (
-        picked.filter(F.col("row_no").between(1, HEADER_SCAN_ROWS))
-        .withColumn("score", header_score())
-        .groupBy("file_name")
-        .agg(F.max(F.struct("score", (-F.col("row_no")).alias("neg"))).alias("best"))
+    profiles = sheet_profiles(rows) if profiles is None else profiles
+    picked = _on_file(profiles, choose_sheets(profiles), "left_semi", "sheet_no")
+    scored = F.coalesce(F.col("best_score"), F.lit(0)) > 0
+    return picked.select(
+        "file_name",
+        "sheet_no",
+        F.when(scored, F.col("best_row")).otherwise(F.col("first_row")).alias("header_row"),
+        F.coalesce(F.col("best_score"), F.lit(0)).alias("score"),
     )
-    return (
-        first_row.join(scored, "file_name", "left")
-        .select(
-            "file_name",
-            "sheet_no",
-            F.when(F.col("best.score") > 0, -F.col("best.neg"))
-            .otherwise(F.col("first_row"))
-            .alias("header_row"),
-            F.coalesce(F.col("best.score"), F.lit(0)).alias("score"),
-        )
+
+
+def header_cells(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """(file_name, sheet_no, header_row, header) with the header row's cells."""
+    h = headers.select("file_name", "sheet_no", F.col("header_row").alias("row_no"), "header_row")
+    return _on_file(rows, h, "inner", "sheet_no", "row_no").select(
+        "file_name", "sheet_no", "header_row", F.col("cells").alias("header")
     )
 
 
-def resolve_columns(rows: DataFrame, headers: DataFrame, aliases: DataFrame) -> DataFrame:
+def alias_table(spark) -> DataFrame:
+    """One row per (field, alias) with its rank and both match keys (a fixed list)."""
+    rows = [
+        (name, rank, alias) for name, _, aliases, _ in FIELDS for rank, alias in enumerate(aliases)
+    ]
+    df = spark.createDataFrame(rows, "field string, alias_rank int, alias string")
+    return df.select(
+        "field", "alias_rank", "alias", F.lower("alias").alias("alias_lower"), header_key("alias").alias("alias_key")
+    )
+
+
+# Packing of a match's rank (pass, alias rank, case rank) above its column
+# position, so that the best match is a plain numeric minimum.
+POSITION_SLOTS = 1 << 24
+ALIAS_SLOTS = 64
+
+
+def resolve_columns(cells: DataFrame, aliases: DataFrame) -> DataFrame:
     """0-based column of each matched field per file, with its match pass.
 
     Pass 1 tries each alias in order, exactly, then ignoring case; pass 2
-    takes the leftmost header whose key contains the alias key.  A repeated
-    header keeps its leftmost column.  The alias table is a fixed list, so
-    the containment test runs as a broadcast nested-loop join."""
-    header_cells = (
-        rows.join(
-            headers.select("file_name", "sheet_no", F.col("header_row").alias("row_no")),
-            ["file_name", "sheet_no", "row_no"],
-            "inner",
-        )
-        .select("file_name", F.posexplode("cells").alias("position", "raw"))
+    takes the leftmost header whose key contains the alias key.  Blank
+    headers are skipped and a repeated header keeps its leftmost column.
+
+    Header texts repeat across files, so the aliases (a fixed list of about
+    a hundred names, broadcast) are tested once per distinct header text;
+    the matches are joined back to each file's header cells by text.  A
+    text common to every file is a hot key there: Spark broadcasts the small
+    match table, or AQE splits the skewed partition."""
+    header = (
+        cells.select("file_name", F.posexplode("header").alias("position", "raw"))
         .withColumn("text", clean_text("raw"))
         .filter(F.col("text") != "")
         .groupBy("file_name", "text")
         .agg(F.min("position").alias("position"))
-        .withColumn("text_lower", F.lower("text"))
-        .withColumn("text_key", header_key("text"))
     )
-    a = F.broadcast(aliases)
-    matched = header_cells.join(
-        a,
-        (header_cells.text_lower == a.alias_lower)
-        | ((a.alias_key != "") & F.contains(header_cells.text_key, a.alias_key)),
-        "inner",
+    vocab = header.select("text").distinct().select(
+        "text", F.lower("text").alias("text_lower"), header_key("text").alias("text_key")
     )
-    exact_pass = header_cells.text_lower == a.alias_lower
-    rank = F.struct(
+    a = F.broadcast(aliases)
+    exact_pass = vocab.text_lower == a.alias_lower
+    matches = vocab.join(
+        a, exact_pass | ((a.alias_key != "") & F.contains(vocab.text_key, a.alias_key)), "inner"
+    ).select(
+        "text",
+        "field",
         F.when(exact_pass, F.lit(1)).otherwise(F.lit(2)).alias("pass"),
-        F.col("alias_rank"),
-        F.when(exact_pass & (F.col("text") == F.col("alias")), F.lit(0)).otherwise(F.lit(1)).alias("case_rank"),
-        F.col("position"),
+        (
+            (F.when(exact_pass, F.lit(1)).otherwise(F.lit(2)) * ALIAS_SLOTS + F.col("alias_rank")) * 2
+            + F.when(exact_pass & (F.col("text") == F.col("alias")), F.lit(0)).otherwise(F.lit(1))
+        ).cast("bigint").alias("rank"),
     )
-    return (
-        matched.groupBy("file_name", "field")
-        .agg(F.min(rank).alias("r"))
-        .select("file_name", "field", F.col("r.position").alias("position"), F.col("r.pass").alias("pass"))
+    packed = F.col("rank") * POSITION_SLOTS + F.col("position")
+    best = header.join(matches, "text", "inner").groupBy("file_name", "field").agg(F.min(packed).alias("_best"))
+    return best.select(
+        "file_name",
+        "field",
+        (F.col("_best") % POSITION_SLOTS).cast("int").alias("position"),
+        F.floor(F.col("_best") / (POSITION_SLOTS * ALIAS_SLOTS * 2)).cast("int").alias("pass"),
     )
 
 
 def layout_plan(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per file: picked sheet, header row and a position per field."""
-    sheets = choose_sheets(rows)
-    headers = detect_header(rows, sheets)
-    cols = resolve_columns(rows, headers, aliases)
+    headers = detect_header(rows)
+    cols = resolve_columns(header_cells(rows, headers), aliases)
     wide = cols.groupBy("file_name").agg(
         *[F.max(F.when(F.col("field") == f, F.col("position"))).alias(f"pos_{f}") for f in FIELD_NAMES]
     )
-    return headers.join(wide, "file_name", "left")
+    return _on_file(headers, wide, "left")
 
 
 def project_lines(rows: DataFrame, plan: DataFrame) -> DataFrame:
@@ -205,9 +264,7 @@ def project_lines(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
     A missing column or cell reads ''; blank optional fields become NULL;
     text is not trimmed; rows with a blank number are dropped."""
-    joined = rows.join(plan, ["file_name", "sheet_no"], "inner").filter(
-        F.col("row_no") > F.col("header_row")
-    )
+    joined = _on_file(rows, plan, "inner", "sheet_no").filter(F.col("row_no") > F.col("header_row"))
     fields = []
     for f in FIELD_NAMES:
         cell = F.coalesce(F.try_element_at(F.col("cells"), F.col(f"pos_{f}") + 1), F.lit(""))

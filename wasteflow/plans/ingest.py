@@ -8,24 +8,35 @@ from pyspark.sql import functions as F
 from wasteflow.operators import coverage as cov
 from wasteflow.operators import ingest as ing
 from wasteflow.operators.merge import append_missing, upsert
-from wasteflow.plans.context import RUN_TS, Run
+from wasteflow.plans.context import RUN_TS, Run, ensure_checkpoint_dir
 from wasteflow.sources import tables as tb
 from wasteflow.sources import workbooks as wb
 
 
-def lines_of(rows: DataFrame) -> DataFrame:
+def clustered_rows(rows: DataFrame) -> DataFrame:
+    """Sheet rows partitioned by file and checkpointed once.
+
+    Sheet picking, header detection, column matching and projection all
+    read the rows; the checkpoint keeps the file partitioning, so each of
+    them reads the stored rows without another scan or shuffle, and a lost
+    executor recomputes from the checkpoint rather than from the source."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return ing.by_file(rows).checkpoint()
+
+
+def lines_of(rows: DataFrame, clustered: bool = False) -> DataFrame:
     """Projected manifest lines of sheet rows (file_name, sheet_no, row_no, cells)."""
-    plan = ing.layout_plan(rows, ing.alias_table(rows.sparkSession))
-    return ing.project_lines(rows, plan)
+    rows = rows if clustered else clustered_rows(rows)
+    return ing.project_lines(rows, ing.layout_plan(rows, ing.alias_table(rows.sparkSession)))
 
 
-def manifests_of(rows: DataFrame) -> DataFrame:
-    return ing.nest_manifests(lines_of(rows))
+def manifests_of(rows: DataFrame, clustered: bool = False) -> DataFrame:
+    return ing.nest_manifests(lines_of(rows, clustered))
 
 
-def staged_of(rows: DataFrame) -> DataFrame:
+def staged_of(rows: DataFrame, clustered: bool = False) -> DataFrame:
     """Latest staging form per number of the manifests in the rows."""
-    return ing.latest_per_number(ing.to_staging(manifests_of(rows)))
+    return ing.latest_per_number(ing.to_staging(manifests_of(rows, clustered)))
 
 
 def upsert_staging_rows(staging: DataFrame, incoming: DataFrame, run_ts, created_by: str = "report_ingest") -> DataFrame:
@@ -150,7 +161,7 @@ def read_workbooks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
-    return tb.scan_sheet_rows(spark, root)
+    return clustered_rows(tb.scan_sheet_rows(spark, root))
 
 
 def pick_sheet(spark: SparkSession, root: str) -> DataFrame:
@@ -163,11 +174,11 @@ def detect_header(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_columns(spark: SparkSession, root: str) -> DataFrame:
     rows = _rows(spark, root)
-    return ing.resolve_columns(rows, ing.detect_header(rows), ing.alias_table(spark))
+    return ing.resolve_columns(ing.header_cells(rows, ing.detect_header(rows)), ing.alias_table(spark))
 
 
 def project_report_lines(spark: SparkSession, root: str) -> DataFrame:
-    return lines_of(_rows(spark, root)).select(
+    return lines_of(_rows(spark, root), clustered=True).select(
         "file_name", "row_no", "number", "status", "issue_date", "description", "unit", "indicated_qty",
         "received_qty", "gen_tax_id", "car_tax_id", "rec_tax_id",
     )
@@ -180,32 +191,32 @@ def project_report_lines_fixed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nest_manifests(spark: SparkSession, root: str) -> DataFrame:
-    return manifests_of(_rows(spark, root)).select(
+    return manifests_of(_rows(spark, root), clustered=True).select(
         "file_name", "number", "status", F.col("car.tax_id").alias("car_tax_id"), "item_count", "first_row"
     )
 
 
 def to_staging(spark: SparkSession, root: str) -> DataFrame:
-    return ing.to_staging(manifests_of(_rows(spark, root))).select(
+    return ing.to_staging(manifests_of(_rows(spark, root), clustered=True)).select(
         "file_name", "numero", "residuos_codigo", "residuos_classe", "cpfs_cnpjs", "data_recebimento"
     )
 
 
 def upsert_staging(spark: SparkSession, root: str) -> DataFrame:
-    merged = upsert_staging_rows(tb.staging(spark, root), staged_of(_rows(spark, root)), RUN_TS)
+    merged = upsert_staging_rows(tb.staging(spark, root), staged_of(_rows(spark, root), clustered=True), RUN_TS)
     return merged.select("numero", "situacao", "cpfs_cnpjs", "residuos_codigo", "created_dt")
 
 
 def harvest_stakeholders(spark: SparkSession, root: str) -> DataFrame:
-    return ing.harvest_stakeholders(manifests_of(_rows(spark, root)))
+    return ing.harvest_stakeholders(manifests_of(_rows(spark, root), clustered=True))
 
 
 def insert_stakeholders(spark: SparkSession, root: str) -> DataFrame:
-    harvested = ing.harvest_stakeholders(manifests_of(_rows(spark, root)))
+    harvested = ing.harvest_stakeholders(manifests_of(_rows(spark, root), clustered=True))
     return insert_stakeholder_rows(tb.stakeholders(spark, root), harvested, RUN_TS).select(
         "unidade", "cpf_cnpj", "nome", "data_final"
     )
 
 
 def manifest_version_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return ing.version_conflicts(manifests_of(_rows(spark, root)))
+    return ing.version_conflicts(manifests_of(_rows(spark, root), clustered=True))
