@@ -17,6 +17,13 @@ WHITESPACE_CLASS = (
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
 TRIM_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same white space as a set of characters, for `btrim`.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\f\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+NON_SPACE_PATTERN = WHITESPACE_CLASS.replace("[", "[^", 1)
 INNER_SPACE_PATTERN = f"{WHITESPACE_CLASS}+"
 
 # Latin letters with diacritics and their plain forms, position by position.
@@ -47,19 +54,32 @@ DATE_FORMATS = (
 NUMBER_PATTERN = f"^{WHITESPACE_CLASS}*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?{WHITESPACE_CLASS}*$"
 
 
+def broadcast_if_small(df, max_rows: int = 100_000):
+    """The DataFrame with a broadcast hint when it has at most `max_rows` rows.
+
+    The check counts at most `max_rows + 1` rows, so it stays cheap; above
+    the bound the planner (and AQE at run time) chooses the join instead.
+    Use it on a side that is derived and usually small but has no fixed
+    bound; the caller should checkpoint it first so it is computed once."""
+    from pyspark.sql import functions as F
+
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def clean_text(c: Column | str, blank_as_null: bool = False) -> Column:
     """Trim Unicode white space; NULL and blank become '' or NULL."""
-    trimmed = F.regexp_replace(F.coalesce(_col(c), F.lit("")), TRIM_PATTERN, "")
+    trimmed = F.btrim(F.coalesce(_col(c), F.lit("")), F.lit(WHITESPACE_CHARS))
     return F.nullif(trimmed, F.lit("")) if blank_as_null else trimmed
 
 
 def is_blank(c: Column | str) -> Column:
     """True for NULL, empty or white-space-only text."""
-    return clean_text(c) == F.lit("")
+    return ~F.coalesce(_col(c).rlike(NON_SPACE_PATTERN), F.lit(False))
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wasteflow.functions.columns import (
+    broadcast_if_small,
     blank_to_null,
     clean_text,
     digits_only,
@@ -214,8 +215,9 @@ def resolve_columns(cells: DataFrame, aliases: DataFrame) -> DataFrame:
     Header texts repeat across files, so the aliases (a fixed list of about
     a hundred names, broadcast) are tested once per distinct header text;
     the matches are joined back to each file's header cells by text.  A
-    text common to every file is a hot key there: Spark broadcasts the small
-    match table, or AQE splits the skewed partition."""
+    text common to every file is a hot key there, so the match table (one
+    row per matching text and alias, checkpointed) is broadcast when its
+    size check passes; above the bound AQE splits the skewed partitions."""
     header = (
         cells.select("file_name", F.posexplode("header").alias("position", "raw"))
         .withColumn("text", clean_text("raw"))
@@ -239,6 +241,7 @@ def resolve_columns(cells: DataFrame, aliases: DataFrame) -> DataFrame:
             + F.when(exact_pass & (F.col("text") == F.col("alias")), F.lit(0)).otherwise(F.lit(1))
         ).cast("bigint").alias("rank"),
     )
+    matches = broadcast_if_small(matches.checkpoint())
     packed = F.col("rank") * POSITION_SLOTS + F.col("position")
     best = header.join(matches, "text", "inner").groupBy("file_name", "field").agg(F.min(packed).alias("_best"))
     return best.select(
@@ -250,13 +253,17 @@ def resolve_columns(cells: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def layout_plan(rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One row per file: picked sheet, header row and a position per field."""
-    headers = detect_header(rows)
-    cols = resolve_columns(header_cells(rows, headers), aliases)
+    """One row per file: picked sheet, header row and a position per field.
+
+    The header row of each file (one small row per file) is checkpointed, so
+    the pass over the sheet rows that finds it runs once; column matching
+    and the plan are derived from it."""
+    cells = header_cells(rows, detect_header(rows)).checkpoint()
+    cols = resolve_columns(cells, aliases)
     wide = cols.groupBy("file_name").agg(
         *[F.max(F.when(F.col("field") == f, F.col("position"))).alias(f"pos_{f}") for f in FIELD_NAMES]
     )
-    return _on_file(headers, wide, "left")
+    return _on_file(cells.select("file_name", "sheet_no", "header_row"), wide, "left")
 
 
 def project_lines(rows: DataFrame, plan: DataFrame) -> DataFrame:
