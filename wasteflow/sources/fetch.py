@@ -1,0 +1,77 @@
+"""Fetching responses for a table of requests, and writing tables out.
+
+Downloads and lookups are I/O per request, so they run on the executors:
+the distinct requests are spread over `partitions` tasks and each task
+calls the caller's transport for its rows.  A failure (exception, timeout
+or non-2xx status) fails only that row.  The responses should be written
+out before they are used, so that a retried downstream stage never fetches
+again; the jobs in this package read such stored responses.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+RESPONSE_SCHEMA = "url string, ok boolean, status int, body binary, error string"
+_ARROW = pa.schema(
+    [("url", pa.string()), ("ok", pa.bool_()), ("status", pa.int32()), ("body", pa.binary()), ("error", pa.string())]
+)
+
+# transport(url) -> (status, body bytes); it may raise.
+Transport = Callable[[str], tuple[int, bytes | None]]
+
+
+def _fetcher(transport: Transport):
+    def run(batches):
+        for batch in batches:
+            out = {k: [] for k in ("url", "ok", "status", "body", "error")}
+            for url in batch.column("url").to_pylist():
+                try:
+                    status, body = transport(url)
+                    ok = 200 <= int(status) < 300
+                    out["status"].append(int(status))
+                    out["body"].append(body)
+                    out["error"].append(None if ok else f"http status {status}")
+                    out["ok"].append(ok)
+                except Exception as e:
+                    out["status"].append(None)
+                    out["body"].append(None)
+                    out["error"].append(f"{type(e).__name__}: {e}"[:2048])
+                    out["ok"].append(False)
+                out["url"].append(url)
+            yield pa.RecordBatch.from_pydict(out, schema=_ARROW)
+
+    return run
+
+
+def fetch_responses(requests: DataFrame, transport: Transport, partitions: int | None = None) -> DataFrame:
+    """(url, ok, status, body, error) for each distinct request url."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    urls = requests.select("url").distinct()
+    if partitions:
+        urls = urls.repartition(partitions, "url")
+    return urls.mapInArrow(_fetcher(transport), RESPONSE_SCHEMA)
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Persist a table: Parquet for flat or nested rows, JSON lines for nested documents."""
+    if fmt not in ("parquet", "json"):
+        raise ValueError("fmt must be 'parquet' or 'json'")
+    w = df.write.mode(mode)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    if fmt == "json":
+        w.option("ignoreNullFields", "false").json(path)
+    else:
+        w.parquet(path)
+
+
+def body_text(responses: DataFrame) -> DataFrame:
+    """Responses with the body decoded as UTF-8 text."""
+    return responses.withColumn("body", F.decode("body", "UTF-8"))
