@@ -297,7 +297,7 @@ def learn_waste_codes(items: DataFrame, waste_catalog: DataFrame) -> DataFrame:
         .select(
             "codigo_residuo",
             clean_text("f.descricao").alias("descricao"),
-            (F.col("f.perigoso") | is_hazardous("codigo_residuo")).alias("perigoso"),
+            F.col("f.perigoso").alias("perigoso"),
             F.lit(None).cast("int").alias("codigo_unidade_padrao"),
         )
     )
