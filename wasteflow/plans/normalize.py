@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wasteflow.operators import entities as ent
 from wasteflow.operators import warehouse as wh
 from wasteflow.operators.merge import upsert
-from wasteflow.plans.context import Run
+from wasteflow.plans.context import Run, ensure_checkpoint_dir
 from wasteflow.sources import responses as rsp
 from wasteflow.sources import seeds as sd
 from wasteflow.sources import tables as tb
@@ -194,13 +194,19 @@ def build_manifests(
     sites: DataFrame,
     run_ts,
     verdict: DataFrame | None = None,
+    keep=None,
 ) -> ManifestRun:
     """Validate eligible staged manifests, then derive every warehouse output
-    from the accepted ones only."""
+    from the accepted ones only.
+
+    `keep` (for example `DataFrame.checkpoint`) is applied to the verdict and
+    to the accepted manifests with their party keys, which every output
+    reads, so that they are computed once."""
+    keep = keep or (lambda df: df)
     staged = wh.eligible_manifests(staging)
     eligible = staged.filter(~F.col("held")).drop("held")
     if verdict is None:
-        verdict = wh.validate_manifests(eligible, entities, sites)
+        verdict = keep(wh.validate_manifests(eligible, entities, sites))
     accepted_numbers = verdict.filter(F.col("accepted")).select("numero")
     outcomes = staged.select("numero", "held").join(verdict, "numero", "left").select(
         "numero",
@@ -208,7 +214,7 @@ def build_manifests(
         F.when(~F.col("held") & ~F.col("accepted"), F.col("reason")).alias("reason"),
     )
     accepted_staged = eligible.join(accepted_numbers, "numero", "left_semi")
-    accepted = wh.with_party_keys(accepted_staged)
+    accepted = keep(wh.with_party_keys(accepted_staged))
     label_values, labels = wh.resolve_labels(eligible, accepted_numbers, dims.labels)
     facts = wh.fact_rows(accepted, label_values)
     items = wh.resolve_unit(wh.resolve_class(wh.explode_items(accepted_staged), dims.classes), dims.units, dims.waste)
@@ -292,12 +298,23 @@ class Warehouse:
     manifests: ManifestRun
 
 
-def build_warehouse(i: Inputs, run_ts) -> Warehouse:
-    """The whole chain on empty targets, lazily, as in a full refresh."""
+def build_warehouse(i: Inputs, run_ts, materialize: bool = True) -> Warehouse:
+    """The whole chain on empty targets, as in a full refresh.
+
+    With `materialize`, the tables that many outputs share (entities, sites,
+    the verdict and the accepted manifests) are
+    checkpointed as they are built, so each is computed once and the plans
+    of the outputs stay shallow; the outputs themselves stay lazy."""
+    keep = (lambda df: df)
+    if materialize:
+        ensure_checkpoint_dir(i.staging.sparkSession)
+        keep = (lambda df: df.checkpoint())
     dims = build_dimensions(i.seed_docs)
     entities, enriched = build_entities(i.stakeholders, i.registry)
+    entities = keep(entities)
     sites, skipped = build_sites(i.stakeholders, entities)
-    m = build_manifests(i.staging, dims, entities, sites, run_ts)
+    sites = keep(sites)
+    m = build_manifests(i.staging, dims, entities, sites, run_ts, keep=keep)
     return Warehouse(dims, entities, enriched, sites, skipped, m)
 
 
