@@ -81,7 +81,7 @@ def seed_insert_counts(d: Dimensions, current: Dimensions | None = None) -> Data
         F.lit(sd.WASTE_FILE).alias("metric")
     )
     munis = new(d.municipalities, ["codigo_municipio_ibge"], current.municipalities if current else None).select(
-        F.lit(sd.MUNICIPALITY_DIR + "/*.json").alias("metric")
+        F.substring_index("seed_path", f"{sd.SEED_DIR}/", -1).alias("metric")
     )
     return (
         labels.unionByName(coded).unionByName(waste).unionByName(munis)
@@ -437,7 +437,8 @@ def full_refresh_job(spark: SparkSession, root: str, run: Run | None = None) ->
 def run_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Outcome counts per stage of a full refresh on empty targets."""
     written = full_refresh(spark, inputs(spark, root), Run(spark, "run_metrics"))
-    return written["run_metrics"].filter(F.col("value").isNotNull())
+    # On empty targets nothing can be updated, so only outcome counts are reported.
+    return written["run_metrics"].filter(F.col("value").isNotNull() & (F.col("metric") != "updated"))
 
 
 # ------------------------------------------------------------------ queries

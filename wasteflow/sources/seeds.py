@@ -213,7 +213,11 @@ def load_municipalities(
         rows.filter(ok)
         .groupBy("codigo_municipio_ibge")
         .agg(F.max(F.struct("path", "pos", *cols)).alias("last"))
-        .select("codigo_municipio_ibge", *[F.col(f"last.{c}").alias(c) for c in cols])
+        .select(
+            "codigo_municipio_ibge",
+            *[F.col(f"last.{c}").alias(c) for c in cols],
+            F.col("last.path").alias("seed_path"),
+        )
     )
     return accepted, rejected
 
