@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wasteflow.operators import entities as ent
 from wasteflow.operators import warehouse as wh
-from wasteflow.operators.merge import upsert
+from wasteflow.operators.merge import append_missing, upsert
 from wasteflow.plans.context import Run, ensure_checkpoint_dir
 from wasteflow.sources import responses as rsp
 from wasteflow.sources import seeds as sd
@@ -374,13 +374,45 @@ def write_manifest_run(run: Run, m: ManifestRun) -> dict[str, DataFrame]:
     return {name: run.write(df, name) for name, df in out.items()}
 
 
-def normalize_written(spark: SparkSession, run: Run, i: Inputs, dims: Dimensions, entities, sites) -> tuple[ManifestRun, dict]:
-    """Validate once (written), then derive and write the manifest outputs."""
+def merge_manifest_run(m: ManifestRun, current: dict) -> ManifestRun:
+    """This run's outputs merged into the warehouse tables of an earlier run.
+
+    Facts upsert by number (first parties kept), items of re-accepted
+    manifests are replaced, the small dimensions gain only unseen members,
+    history and quarantine are appended.  Labels and the waste catalog
+    already grew from the earlier tables through the dimensions."""
+    accepted_numbers = m.verdict.filter(F.col("accepted")).select("numero")
+    out = dict(vars(m))
+    if "manifests" in current:
+        out["facts"] = wh.upsert_manifests(current["manifests"], m.facts)
+    if "manifest_items" in current:
+        out["item_rows"] = wh.replace_items(current["manifest_items"], accepted_numbers, m.item_rows)
+    for name, attr, keys in (
+        ("roles", "roles", ["cpf_cnpj", "tipo"]),
+        ("vehicles", "vehicles", ["cpf_cnpj", "placa_veiculo"]),
+        ("people", "people", ["cpf_cnpj", "tipo_responsavel", "name_key"]),
+        ("drivers", "drivers", ["cpf_cnpj", "name_key"]),
+    ):
+        if name in current:
+            out[attr] = append_missing(current[name], getattr(m, attr), keys)
+    for name in ("history", "quarantine"):
+        if name in current:
+            out[name] = current[name].unionByName(getattr(m, name))
+    return ManifestRun(**out)
+
+
+def normalize_written(
+    spark: SparkSession, run: Run, i: Inputs, dims: Dimensions, entities, sites, current: dict | None = None
+) -> tuple[ManifestRun, dict]:
+    """Validate once (written), then derive and write the manifest outputs,
+    merged into the `current` warehouse tables when given."""
     staged = wh.eligible_manifests(i.staging)
     verdict = run.write(
         wh.validate_manifests(staged.filter(~F.col("held")).drop("held"), entities, sites), "verdict"
     )
     m = build_manifests(i.staging, dims, entities, sites, run.run_ts, verdict=verdict)
+    if current:
+        m = merge_manifest_run(m, current)
     written = write_manifest_run(run, m)
     run.write(manifest_metrics(written["outcomes"]), "metrics")
     return m, written
@@ -405,6 +437,12 @@ def full_refresh(spark: SparkSession, i: Inputs, run: Run, current: dict | None
     outputs; `current` holds the tables of an earlier run to merge into."""
     current = current or {}
     cur_dims = current.get("dims")
+    if cur_dims is not None and "labels" in current:
+        # Labels and waste codes grown by earlier manifests are the current members.
+        cur_dims = Dimensions(
+            current["labels"], cur_dims.coded, cur_dims.units, cur_dims.classes,
+            current.get("waste_catalog", cur_dims.waste), cur_dims.municipalities, cur_dims.municipality_rejects,
+        )
     dims = write_dimensions(run, build_dimensions(i.seed_docs, cur_dims))
     seed_counts = seed_insert_counts(dims, cur_dims)
     entities, enriched = build_entities(i.stakeholders, i.registry, current.get("entities"))
@@ -414,7 +452,7 @@ def full_refresh(spark: SparkSession, i: Inputs, run: Run, current: dict | None
     sites = run.write(sites, "sites")
     staging = current.get("staging", i.staging)
     m, written = normalize_written(
-        spark, run, Inputs(staging, i.stakeholders, i.registry, i.seed_docs), dims, entities, sites
+        spark, run, Inputs(staging, i.stakeholders, i.registry, i.seed_docs), dims, entities, sites, current
     )
     metrics = (
         entity_metrics(enriched, entities)
