@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wasteflow.functions.columns import clean_text, clip_text, digits_only, lookup_key, person_type
+from wasteflow.functions.columns import (
+    broadcast_if_small,
+    clean_text,
+    clip_text,
+    digits_only,
+    lookup_key,
+    person_type,
+)
 from wasteflow.operators.merge import upsert
 
 # Tax ids that stand for "unknown" in the source data.
@@ -35,7 +42,7 @@ def drop_blocked_ids(stakeholders: DataFrame, blocklist: DataFrame | None = None
     kept = stakeholders.filter(~ids.isin(*PLACEHOLDER_IDS))
     if blocklist is None:
         return kept
-    blocked = F.broadcast(blocklist.select(digits_only("cpf_cnpj").alias("_blocked")).distinct())
+    blocked = broadcast_if_small(blocklist.select(digits_only("cpf_cnpj").alias("_blocked")).distinct())
     return kept.join(blocked, ids == F.col("_blocked"), "left_anti")
 
 

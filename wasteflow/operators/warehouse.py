@@ -254,7 +254,10 @@ def explode_items(staging: DataFrame) -> DataFrame:
 
 
 def resolve_class(items: DataFrame, classes: DataFrame) -> DataFrame:
-    """Adds `codigo_classe` by lookup key of the class text; blank or unknown is NULL."""
+    """Adds `codigo_classe` by lookup key of the class text; blank or unknown is NULL.
+
+    Classes come only from the seed documents (no class is ever created from
+    data), so the dimension is bounded and broadcast."""
     dim = F.broadcast(
         classes.select(lookup_key("descricao").alias("_ck"), "codigo_classe")
         .groupBy("_ck")
@@ -265,7 +268,11 @@ def resolve_class(items: DataFrame, classes: DataFrame) -> DataFrame:
 
 def resolve_unit(items: DataFrame, units: DataFrame, waste_catalog: DataFrame) -> DataFrame:
     """Adds `codigo_unidade`: by abbreviation, else description, else the
-    catalog default of the item's code, else NULL."""
+    catalog default of the item's code, else NULL.
+
+    Units come only from the seed documents, so both unit lookups are
+    bounded and broadcast; the waste catalog grows with learned codes and is
+    left to the planner."""
     by_sigla = F.broadcast(
         units.select(lookup_key("sigla").alias("_us"), "codigo_unidade")
         .groupBy("_us")

@@ -123,7 +123,10 @@ def load_waste_catalog(
     target: DataFrame | None = None,
     seed_dir: str = SEED_DIR,
 ) -> DataFrame:
-    """Waste catalog: hazard flag and default unit by abbreviation, else description."""
+    """Waste catalog: hazard flag and default unit by abbreviation, else description.
+
+    The unit lookups are built from the unit seed document, a fixed small
+    list, and are broadcast."""
     schema = (
         "array<struct<codigo_residuo:string, descricao:string, perigoso:int, "
         "unidade_medida_sigla:string>>"
