@@ -97,21 +97,27 @@ def party_keys(staging: DataFrame) -> DataFrame:
 
 
 def unpivot_parties(staging: DataFrame) -> DataFrame:
-    """Raw party fields per staged manifest, in generator, carrier, receiver order."""
-    return staging.select(
+    """Raw party fields per staged manifest, in generator, carrier, receiver order.
+
+    Each party JSON is parsed once; the driver and plate are the carrier's only."""
+    parsed = staging.select(
+        "numero", *[F.from_json(F.col(js), PARTY_JSON).alias(f"_{role}") for role, js, _, _ in ROLES]
+    )
+    none = F.lit(None).cast("string")
+    return parsed.select(
         "numero",
         F.inline(
             F.array(
                 *[
                     F.struct(
                         F.lit(i).alias("role"),
-                        F.from_json(F.col(js), PARTY_JSON)["Unidade"].alias("unidade"),
-                        F.from_json(F.col(js), PARTY_JSON)["CpfCnpj"].alias("cpf_cnpj"),
-                        F.from_json(F.col(js), PARTY_JSON)["Nome"].alias("nome"),
-                        (F.from_json(F.col(js), PARTY_JSON)["Motorista"] if role == "carrier" else F.lit(None).cast("string")).alias("motorista"),
-                        (F.from_json(F.col(js), PARTY_JSON)["PlacaVeiculo"] if role == "carrier" else F.lit(None).cast("string")).alias("placa_veiculo"),
+                        F.col(f"_{role}.Unidade").alias("unidade"),
+                        F.col(f"_{role}.CpfCnpj").alias("cpf_cnpj"),
+                        F.col(f"_{role}.Nome").alias("nome"),
+                        (F.col(f"_{role}.Motorista") if role == "carrier" else none).alias("motorista"),
+                        (F.col(f"_{role}.PlacaVeiculo") if role == "carrier" else none).alias("placa_veiculo"),
                     )
-                    for i, (role, js, _, _) in enumerate(ROLES)
+                    for i, (role, _, _, _) in enumerate(ROLES)
                 ]
             )
         ),
