@@ -85,8 +85,18 @@ def request_fields(spark: SparkSession, root: str) -> DataFrame:
     return cov.request_fields(tb.requests(spark, root))
 
 
-def archive_report_names(spark: SparkSession, root: str) -> DataFrame:
-    return cov.archive_names(tb.requests(spark, root))
+def archive_report_names(spark: SparkSession, root: str, run: Run | None = None) -> DataFrame:
+    """Archive name and month of each request; the bytes of the reports that
+    landed for a request are stored under its name, partitioned by month."""
+    run = run or Run(spark, "archive_report_names")
+    names = cov.archive_names(tb.requests(spark, root))
+    keys = ["k_site", "k_start", "k_end", "k_variant"]
+    landed = cov.file_report_key(tb.scan_table(spark, root, "report_files").select("path", "content"))
+    archive = names.join(cov.request_report_key(names.select("url")), "url").join(landed, keys, "inner").select(
+        "name", "month", "path", "content"
+    )
+    run.write(archive, "archive", partition_by=["month"])
+    return names
 
 
 def log_request_errors(spark: SparkSession, root: str) -> DataFrame:

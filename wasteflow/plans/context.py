@@ -65,10 +65,16 @@ class Run:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
-    def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Persist a table of this run and return a DataFrame reading it back."""
-        w = df.write.mode("errorifexists")
+    def write(
+        self, df: DataFrame, table: str, partition_by: list[str] | None = None, mode: str = "errorifexists"
+    ) -> DataFrame:
+        """Persist a table of this run and return a DataFrame reading it back.
+
+        `mode="overwrite"` is for tables that a restarted run derives again
+        from its own earlier output (the same run folder)."""
+        w = df.write.mode(mode)
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(table))
-        return self.spark.read.parquet(self.path(table))
+        # The written schema is given, so an empty (or empty partitioned) table reads back too.
+        return self.spark.read.schema(df.schema).parquet(self.path(table))

@@ -114,11 +114,38 @@ def new_stakeholder_stream(spark: SparkSession, root: str, run: Run | None = Non
         tables.write(ranges.withColumn("last_modified_dt", F.lit(run.run_ts).cast("timestamp_ntz")), "coverage", batch_id)
 
     _run_available(stream_of(spark, root, "stakeholder_changes"), handle, run.path("_checkpoint"))
+    coverage = tables.read("coverage")
+    if coverage is not None:
+        run.write(record_coverage(tb.stakeholders(spark, root), coverage), "stakeholders", mode="overwrite")
     added = tables.read("added_requests")
     out = base if added is None else base.unionByName(added.drop(BATCH))
     return out.select("url", "unidade", "status")
 
 
+def record_coverage(stakeholders: DataFrame, coverage: DataFrame) -> DataFrame:
+    """Stakeholders with the range planned by the latest batch that planned them.
+
+    Inserted pairs not in the table yet are added with their range."""
+    latest = dedupe_by_order(coverage, ["unidade", "cpf_cnpj"], [BATCH], keep="last").select(
+        "unidade", "cpf_cnpj", F.col("data_inicial").alias("_s"), F.col("data_final").alias("_e"),
+        F.col("last_modified_dt").alias("_ts"), F.lit(True).alias("_hit"),
+    )
+    joined = stakeholders.join(latest, ["unidade", "cpf_cnpj"], "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    replace = {
+        "data_inicial": F.when(hit, F.col("_s")).otherwise(F.col("data_inicial")),
+        "data_final": F.when(hit, F.col("_e")).otherwise(F.col("data_final")),
+        "last_modified_dt": F.when(hit, F.col("_ts")).otherwise(F.col("last_modified_dt")),
+        "last_modified_by": F.when(hit, F.lit("stakeholder_stream")).otherwise(F.col("last_modified_by")),
+    }
+    updated = joined.select(*[replace.get(c, F.col(c)).alias(c) for c in stakeholders.columns])
+    new = latest.join(stakeholders.select("unidade", "cpf_cnpj"), ["unidade", "cpf_cnpj"], "left_anti").select(
+        "unidade", "cpf_cnpj", F.col("_s").alias("data_inicial"), F.col("_e").alias("data_final"),
+        F.lit("stakeholder_stream").alias("created_by"), F.col("_ts").alias("created_dt"),
+    )
+    return updated.unionByName(new, allowMissingColumns=True)
+
+
 # ------------------------------------------------------ landed reports
 
 
