@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,3 +79,12 @@ class Run:
         w.parquet(self.path(table))
         # The written schema is given, so an empty (or empty partitioned) table reads back too.
         return self.spark.read.schema(df.schema).parquet(self.path(table))
+
+    def write_all(self, tables: dict[str, DataFrame], workers: int = 4) -> dict[str, DataFrame]:
+        """Write independent tables of this run as concurrent Spark jobs.
+
+        Each table is its own job; submitting them from a few threads lets
+        the scheduler overlap their stages instead of running them one by one."""
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            futures = {name: pool.submit(self.write, df, name) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}

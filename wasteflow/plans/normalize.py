@@ -101,12 +101,20 @@ def read_dimensions(spark: SparkSession, folder: str) -> Dimensions:
 
 
 def write_dimensions(run: Run, d: Dimensions) -> Dimensions:
-    labels = run.write(d.labels, "seed_labels")
-    coded = run.write(d.coded, "coded")
-    waste = run.write(d.waste, "seed_waste_catalog")
-    munis = run.write(d.municipalities, "municipalities")
-    rejects = run.write(d.municipality_rejects, "municipality_rejects")
-    return Dimensions(labels, coded, sd.units_of(coded), sd.classes_of(coded), waste, munis, rejects)
+    w = run.write_all(
+        {
+            "seed_labels": d.labels,
+            "coded": d.coded,
+            "seed_waste_catalog": d.waste,
+            "municipalities": d.municipalities,
+            "municipality_rejects": d.municipality_rejects,
+        }
+    )
+    coded = w["coded"]
+    return Dimensions(
+        w["seed_labels"], coded, sd.units_of(coded), sd.classes_of(coded), w["seed_waste_catalog"],
+        w["municipalities"], w["municipality_rejects"],
+    )
 
 
 # ------------------------------------------------------------------ entities
@@ -371,7 +379,7 @@ def write_manifest_run(run: Run, m: ManifestRun) -> dict[str, DataFrame]:
         "staging": m.remaining,
         "outcomes": m.outcomes,
     }
-    return {name: run.write(df, name) for name, df in out.items()}
+    return run.write_all(out)
 
 
 def merge_manifest_run(m: ManifestRun, current: dict) -> ManifestRun:
@@ -410,7 +418,8 @@ def normalize_written(
     verdict = run.write(
         wh.validate_manifests(staged.filter(~F.col("held")).drop("held"), entities, sites), "verdict"
     )
-    m = build_manifests(i.staging, dims, entities, sites, run.run_ts, verdict=verdict)
+    ensure_checkpoint_dir(spark)
+    m = build_manifests(i.staging, dims, entities, sites, run.run_ts, verdict=verdict, keep=lambda df: df.checkpoint())
     if current:
         m = merge_manifest_run(m, current)
     written = write_manifest_run(run, m)
