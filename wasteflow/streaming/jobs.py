@@ -15,6 +15,8 @@ code runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from wasteflow.operators import ingest as ing
 from wasteflow.operators.merge import dedupe_by_order
 from wasteflow.plans import ingest as ingest_plan
 from wasteflow.plans import normalize as nz
-from wasteflow.plans.context import Run
+from wasteflow.plans.context import Run, ensure_checkpoint_dir
 from wasteflow.sources import tables as tb
 from wasteflow.sources import workbooks as wb
 
@@ -42,6 +44,12 @@ class BatchTables:
     def write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.folder}/{name}/{BATCH}={batch_id}")
 
+    def write_all(self, tables: dict[str, DataFrame], batch_id: int, workers: int = 4) -> None:
+        """Write a batch's independent tables as concurrent Spark jobs."""
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            for f in [pool.submit(self.write, df, name, batch_id) for name, df in tables.items()]:
+                f.result()
+
     def read(self, name: str, before: int | None = None) -> DataFrame | None:
         """Rows of all batches (or of those before `before`), with `batch_id`."""
         try:
@@ -158,7 +166,7 @@ def ingest_batch(files: DataFrame, run_ts) -> dict[str, DataFrame]:
     rows = parsed.filter(F.col("error").isNull()).select(
         F.col("file").alias("file_name"), "sheet_no", "row_no", "cells"
     )
-    manifests = ingest_plan.manifests_of(rows)
+    manifests = ingest_plan.manifests_of(rows).checkpoint()
     errors = parsed.filter(F.col("error").isNotNull()).select(
         F.lit("report_stream").alias("source"),
         F.col("file").alias("reference"),
@@ -179,8 +187,7 @@ def report_stream_ingest(spark: SparkSession, root: str, run: Run | None = None,
     tables = BatchTables(spark, run.folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        for name, df in ingest_batch(batch, run.run_ts).items():
-            tables.write(df, name, batch_id)
+        tables.write_all(ingest_batch(batch, run.run_ts), batch_id)
 
     _run_available(stream_of(spark, root, "report_files", max_files), handle, run.path("_checkpoint"))
     staging = tb.staging(spark, root)
@@ -205,6 +212,7 @@ def staging_normalize_stream(spark: SparkSession, root: str, run: Run | None = N
     in several batches keeps its first sites and people and its latest
     labels and dates."""
     run = run or Run(spark, "staging_normalize_stream")
+    ensure_checkpoint_dir(spark)
     i = nz.inputs(spark, root)
     dims = nz.write_dimensions(run, nz.build_dimensions(i.seed_docs))
     entities, _ = nz.build_entities(i.stakeholders, i.registry)
@@ -231,7 +239,7 @@ def staging_normalize_stream(spark: SparkSession, root: str, run: Run | None = N
             dims.municipality_rejects,
         )
         staged = batch.select(*i.staging.columns)
-        m = nz.build_manifests(staged, d, entities, sites, run.run_ts)
+        m = nz.build_manifests(staged, d, entities, sites, run.run_ts, keep=lambda df: df.checkpoint())
         outputs = {
             "manifests": m.facts,
             "manifest_items": m.item_rows,
@@ -242,8 +250,7 @@ def staging_normalize_stream(spark: SparkSession, root: str, run: Run | None = N
             "held": m.remaining,
             "outcomes": m.outcomes,
         }
-        for name, df in outputs.items():
-            tables.write(df, name, batch_id)
+        tables.write_all(outputs, batch_id)
 
     _run_available(stream_of(spark, root, "manifest_staging", max_files), handle, run.path("_checkpoint"))
     facts = tables.read("manifests")
