@@ -39,8 +39,13 @@ def collection_planning_job(
     stakeholders = tb.stakeholders(spark, root)
     requests = tb.requests(spark, root)
     planned = run.write(plan(stakeholders, run.as_of, run.origin, base), "planned")
-    merged = run.write(cov.add_requests(requests, planned, run.run_ts), "requests")
-    run.write(cov.advance_coverage(stakeholders, run.as_of, run.run_ts, run.origin), "stakeholders")
+    written = run.write_all(
+        {
+            "requests": cov.add_requests(requests, planned, run.run_ts),
+            "stakeholders": cov.advance_coverage(stakeholders, run.as_of, run.run_ts, run.origin),
+        }
+    )
+    merged = written["requests"]
     added = merged.join(requests.select("url"), "url", "left_anti")
     run.write(planning_counts(stakeholders, planned, added, run.as_of, run.origin), "metrics")
     return merged.select("url", "unidade", "status", "created_dt")

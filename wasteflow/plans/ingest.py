@@ -83,10 +83,14 @@ def ingest_rows(
     """Staging and stakeholder merges of one batch of sheet rows (written)."""
     manifests = run.write(manifests_of(rows), "manifests")
     incoming = ing.latest_per_number(ing.to_staging(manifests))
-    new_staging = run.write(upsert_staging_rows(staging, incoming, run.run_ts), "staging")
     harvested = ing.harvest_stakeholders(manifests)
-    new_stakeholders = run.write(insert_stakeholder_rows(stakeholders, harvested, run.run_ts), "stakeholders")
-    return {"manifests": manifests, "staging": new_staging, "stakeholders": new_stakeholders}
+    out = run.write_all(
+        {
+            "staging": upsert_staging_rows(staging, incoming, run.run_ts),
+            "stakeholders": insert_stakeholder_rows(stakeholders, harvested, run.run_ts),
+        }
+    )
+    return {"manifests": manifests, **out}
 
 
 def report_ingest(
@@ -110,14 +114,14 @@ def report_ingest(
         F.lit(None).cast("string").alias("extra"),
         F.lit(run.run_ts).cast("timestamp_ntz").alias("logged_at"),
     )
-    out["errors"] = run.write(errors, "errors")
+    side = {"errors": errors}
     readable = parsed.groupBy("file").agg(F.bool_and(F.col("error").isNull()).alias("readable"))
     landed = files.select("path", "length").join(readable.withColumnRenamed("file", "path"), "path", "left").select(
         "path", "length", F.coalesce("readable", F.lit(False)).alias("readable")
     )
     if requests is not None:
         reconciled = cov.reconcile_downloads(requests, landed)
-        out["requests"] = run.write(cov.settle_requests(requests, reconciled), "requests")
+        side["requests"] = cov.settle_requests(requests, reconciled)
     keyed = cov.file_report_key(files.select("path", "content"))
     archive = keyed.filter(F.col("k_start").isNotNull()).select(
         F.format_string(
@@ -132,6 +136,7 @@ def report_ingest(
         "path",
         "content",
     )
+    out.update(run.write_all(side))
     run.write(archive, "archive", partition_by=["month"])
     return out
 
