@@ -61,3 +61,23 @@ def test_reach_stops_after_max_rounds(spark):
     edges = net.site_edges(lines_of(spark, [("1", "2", ""), ("2", "3", ""), ("3", "4", "")]))
     got = {r.site: r.round for r in net.reach(edges, spark.createDataFrame([("1",)], "site string"), max_rounds=2).collect()}
     assert got == {"1": 0, "2": 1, "3": 2}
+
+
+def test_probe_identity_takes_id_and_name_independently_in_variant_order(spark):
+    from wasteflow.operators import ingest as ing
+    from wasteflow.sources.tables import SHEET_ROWS
+
+    header = ["Nº MTR", "Gerador (Unidade)", "Gerador (CNPJ/CPF)", "Gerador (Nome)", "Destinador (Unidade)", "Destinador (CNPJ/CPF)", "Destinador (Nome)"]
+    # Made-up reports of site 500: variant 8 names it without a tax id, variant 5 with one, variant 9 differently.
+    rows = [
+        ("landing/1/500/500_2026-04-01_2026-04-30_8.xlsx", 1, 1, header),
+        ("landing/1/500/500_2026-04-01_2026-04-30_8.xlsx", 1, 2, ["1", "7", "11", "G", "500", " ", "Dono Oito"]),
+        ("landing/1/500/500_2026-04-01_2026-04-30_5.xlsx", 1, 1, header),
+        ("landing/1/500/500_2026-04-01_2026-04-30_5.xlsx", 1, 2, ["2", "500", "55", "Dono Cinco", "8", "99", "D"]),
+        ("landing/1/500/500_2026-04-01_2026-04-30_9.xlsx", 1, 1, header),
+        ("landing/1/500/500_2026-04-01_2026-04-30_9.xlsx", 1, 2, ["3", "9", "1", "X", "500", "77", "Dono Nove"]),
+    ]
+    df = spark.createDataFrame(rows, SHEET_ROWS)
+    lines = ing.project_lines(df, ing.layout_plan(df, ing.alias_table(spark)))
+    got = [tuple(r) for r in dsc.resolve_probe_identity(ing.nest_manifests(lines)).collect()]
+    assert got == [("500", "55", "Dono Oito")]
