@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from wasteflow.operators import coverage as cov
@@ -116,3 +118,27 @@ def test_request_errors_json(spark):
     r = requests(spark, [("1", "01-01-2024", "31-01-2024", "ERROR")]).withColumn("last_error", F.lit("timeout"))
     e = cov.request_errors(r, dt.datetime(2026, 7, 1)).first()
     assert e.source == "report_download" and e.message == "timeout" and e.extra == '{"site":"1","created_by":"planner"}'
+
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.one_of(st.none(), st.dates(D(2019, 6, 1), D(2026, 8, 1))), min_size=1, max_size=5),
+    st.dates(D(2020, 1, 1), D(2026, 7, 31)),
+)
+def test_windows_tile_every_range(spark, ends, as_of):
+    s = stakeholders(spark, [(str(i), "x", e) for i, e in enumerate(ends)])
+    got = {}
+    for r in cov.plan_windows(s, as_of).collect():
+        got.setdefault(r.unidade, []).append((r.window_start, r.window_end))
+    for i, e in enumerate(ends):
+        start = e + dt.timedelta(days=1) if e else D(2020, 1, 1)
+        end = as_of - dt.timedelta(days=1)
+        w = sorted(got.get(str(i), []))
+        if start > end:
+            assert w == []
+            continue
+        assert w[0][0] == start and w[-1][1] == end
+        for (a0, a1), (b0, b1) in zip(w, w[1:]):
+            assert b0 == a1 + dt.timedelta(days=1)
+        assert all(a0.month == a1.month and a0.year == a1.year and a0 <= a1 for a0, a1 in w)
