@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
@@ -142,3 +143,14 @@ def test_windows_tile_every_range(spark, ends, as_of):
         for (a0, a1), (b0, b1) in zip(w, w[1:]):
             assert b0 == a1 + dt.timedelta(days=1)
         assert all(a0.month == a1.month and a0.year == a1.year and a0 <= a1 for a0, a1 in w)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.dates(D(2024, 1, 1), D(2025, 12, 31)), st.integers(0, 30))
+def test_split_pieces_cover_the_failed_range(spark, start, length):
+    month_end = D(start.year, start.month, calendar.monthrange(start.year, start.month)[1])
+    end = min(start + dt.timedelta(days=length), month_end)
+    r = requests(spark, [("1", start.strftime("%d-%m-%Y"), end.strftime("%d-%m-%Y"), "ERROR")])
+    out = cov.request_fields(cov.split_failed_windows(r, dt.datetime(2026, 7, 2)).select("url")).collect()
+    days = sorted(x.start_date + dt.timedelta(days=k) for x in out for k in range((x.end_date - x.start_date).days + 1))
+    assert days == [start + dt.timedelta(days=k) for k in range((end - start).days + 1)]
