@@ -167,7 +167,7 @@ def codec_of(definition: str, most: int) -> Codec:
     return Codec(definition, most)
 
 
-def encoded(docs: DataFrame, definition: str, known_pieces: int = 500_000) -> DataFrame:
+def encoded(docs: DataFrame, definition: str, known_pieces: int = 250_000) -> DataFrame:
     """doc_id, n_tokens, ids (decimal, space-joined) and decoded text of each document.
 
     `definition` is the text of a tokenizer file.  Each worker remembers the
@@ -176,4 +176,4 @@ def encoded(docs: DataFrame, definition: str, known_pieces: int = 500_000) -> Da
     give repeated results."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     columns = {"n_tokens": "long", "ids": "string", "decoded": "string"}
-    return per_text(docs, lambda: codec_of(shared.value, known_pieces), columns, rows=4000)
+    return per_text(docs, lambda: codec_of(shared.value, known_pieces), columns, rows=2000)
