@@ -27,7 +27,7 @@ def components(links: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(links.sparkSession)
     state = None
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
-    edges = edges.where("node <> other").distinct()
+    edges = edges.where("node <> other").distinct().checkpoint()
     while True:
         both = edges.union(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
