@@ -88,13 +88,15 @@ def with_next(docs: DataFrame, parts: int) -> DataFrame:
     return both.repartition(len(order) or 1, "part").sortWithinPartitions("part", F.desc("own"), F.desc("doc_id"))
 
 
-def edit_fingerprints(docs: DataFrame, k: int = 24, window: int = 32, parts: int = 64) -> DataFrame:
+def edit_fingerprints(docs: DataFrame, k: int = 24, window: int = 32, parts: int | None = None) -> DataFrame:
     """Fingerprint of each document, and of its text edited with the next document's.
 
     The next document has the next smaller doc_id; the first follows the
     last.  Null counts as an empty text.  Rows without doc_id have no place
     in that order and are left out; of repeated doc_ids each is followed by
-    the next row.  A document alone is followed by itself."""
+    the next row.  A document alone is followed by itself.  `parts` is the number of ranges, by
+    default that of shuffle partitions."""
+    parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = with_next(docs.where("doc_id IS NOT NULL"), parts)
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
 
