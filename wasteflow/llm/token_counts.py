@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 WORD_START = "▁"
+#: Texts whose words are held at a time.
+BATCH_ROWS = 4000
 
 
 class PieceCounter:
@@ -102,7 +104,7 @@ def token_counts(docs: DataFrame, pieces: tuple[str, ...]) -> DataFrame:
 
     def run(batches):
         count = counter_of(pieces).count
-        for batch in batches:
+        for batch in (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, b.num_rows, BATCH_ROWS)):
             words = pc.utf8_split_whitespace(pc.fill_null(batch.column(1), ""))
             flat = words.flatten().dictionary_encode()
             # Each different word of the batch is walked once.
