@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wasteflow.functions.columns import parse_url_date
@@ -143,12 +143,12 @@ def advance_coverage(stakeholders: DataFrame, as_of, run_ts, origin=ORIGIN, modi
 def request_fields(requests: DataFrame) -> DataFrame:
     """Site, variant, dates, prefix and tail parsed out of each request url."""
     parts = F.split(F.col("url"), "/")
-    start_text = F.element_at(parts, -6)
-    end_text = F.element_at(parts, -5)
+    start_text = F.try_element_at(parts, F.lit(-6))
+    end_text = F.try_element_at(parts, F.lit(-5))
     return requests.select(
         "url",
-        F.element_at(parts, -9).alias("site"),
-        F.element_at(parts, -7).try_cast("int").alias("variant"),
+        F.try_element_at(parts, F.lit(-9)).alias("site"),
+        F.try_element_at(parts, F.lit(-7)).try_cast("int").alias("variant"),
         parse_url_date(start_text).alias("start_date"),
         parse_url_date(end_text).alias("end_date"),
         F.call_function("substring_index", F.col("url"), F.concat(F.lit("/"), start_text, F.lit("/")), F.lit(1)).alias("prefix"),
@@ -303,6 +303,44 @@ def reconcile_downloads(requests: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def uncovered_periods(covered: DataFrame) -> DataFrame:
+    """Periods between the ranges of each (k_site, k_variant), the open ones before and after them included.
+
+    Only distinct ranges are compared, so a site's share is bounded by the calendar."""
+    ranges = covered.where("k_start <= k_end").select("k_site", "k_variant", "k_start", "k_end").distinct()
+    order = Window.partitionBy("k_site", "k_variant").orderBy("k_start", "k_end")
+    reach = F.max("k_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    before = ranges.select("k_site", "k_variant", F.date_add(reach, 1).alias("free_from"), F.date_sub("k_start", 1).alias("free_to"))
+    after = ranges.groupBy("k_site", "k_variant").agg(F.date_add(F.max("k_end"), 1).alias("free_from")).withColumn(
+        "free_to", F.lit(None).cast("date")
+    )
+    return before.unionByName(after).where("free_from IS NULL OR free_to IS NULL OR free_from <= free_to")
+
+
+def coverage_gaps(stakeholders: DataFrame, covered: DataFrame, origin=ORIGIN) -> DataFrame:
+    """Planned days of each stakeholder that nothing covers, per report variant.
+
+    `covered` holds the site, variant and days (k_site, k_variant, k_start,
+    k_end) of requests and ingested reports.  Each row is one unbroken run of
+    days from the origin to the last planned day."""
+    variants = F.explode(F.array(*[F.lit(v) for v, _ in sorted(TEMPLATES)])).alias("variant")
+    planned = stakeholders.where(F.col("data_final") >= _date(origin)).groupBy("unidade", "cpf_cnpj").agg(F.max("data_final").alias("data_final"))
+    free = uncovered_periods(covered)
+    # Without any range the whole planned period is free: the left join's NULL bounds say so.
+    joined = planned.select("unidade", "cpf_cnpj", "data_final", variants).join(
+        free, (F.col("unidade") == F.col("k_site")) & (F.col("variant") == F.col("k_variant")), "left"
+    )
+    return (
+        joined.select(
+            "unidade", "cpf_cnpj", "variant",
+            F.greatest(_date(origin), "free_from").alias("gap_start"),
+            F.least("data_final", "free_to").alias("gap_end"),
+        )
+        .where("gap_start <= gap_end")
+        .withColumn("days", F.datediff("gap_end", "gap_start") + 1)
+    )
+
+
 UNREADABLE_MESSAGE = "unreadable report"
 
 

@@ -112,10 +112,11 @@ def log_request_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def landed_files(files: DataFrame) -> DataFrame:
     """(path, length, readable) of landed report files; readability comes
-    from parsing each workbook on the executors."""
+    from parsing each workbook on the executors.  A file that can't be read
+    has an error row, so one without any row is a readable, empty report."""
     parsed = wb.parse_files(files).groupBy("file").agg(F.bool_and(F.col("error").isNull()).alias("readable"))
     return files.select("path", "length").join(parsed.withColumnRenamed("file", "path"), "path", "left").select(
-        "path", "length", F.coalesce("readable", F.lit(False)).alias("readable")
+        "path", "length", F.coalesce("readable", F.lit(True)).alias("readable")
     )
 
 
@@ -124,6 +125,16 @@ def download_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return cov.reconcile_downloads(tb.requests(spark, root), landed_files(files))
 
 
+def coverage_gaps(spark: SparkSession, root: str, origin=ORIGIN) -> DataFrame:
+    """Planned days for which neither a request nor an ingested report is left."""
+    landed = landed_files(tb.scan_table(spark, root, "report_files")).where("readable").select("path")
+    ingested = tb.scan_sheet_rows(spark, root).select(F.col("file_name").alias("path")).distinct()
+    keys = ["k_site", "k_variant", "k_start", "k_end"]
+    reports = cov.file_report_key(landed.unionByName(ingested)).select(*keys)
+    covered = reports.unionByName(cov.request_report_key(tb.requests(spark, root)).select(*keys))
+    return cov.coverage_gaps(tb.stakeholders(spark, root), covered, origin)
+
+
 def settle_requests(spark: SparkSession, root: str) -> DataFrame:
     files = tb.scan_table(spark, root, "report_files")
     requests = tb.requests(spark, root)

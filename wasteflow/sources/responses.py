@@ -58,7 +58,7 @@ def registry_records(responses: DataFrame) -> DataFrame:
     )
 
 
-def _get_ci(m: F.Column, key: str) -> F.Column:
+def value_ignoring_case(m: F.Column, key: str) -> F.Column:
     """Value of the first map entry whose key equals `key` ignoring case."""
     hit = F.filter(F.map_entries(m), lambda e: F.lower(e["key"]) == F.lit(key.lower()))
     return F.try_element_at(hit, F.lit(1))["value"]
@@ -72,22 +72,22 @@ def partner_entries(responses: DataFrame) -> DataFrame:
     top = (
         responses.filter((F.col("http_status") == 200) & json_is_valid("body"))
         .withColumn("m", F.from_json("body", "map<string,string>"))
-        .filter(~F.coalesce(F.lower(clean_text(_get_ci(F.col("m"), "erro"))) == "true", F.lit(False)))
+        .filter(~F.coalesce(F.lower(clean_text(value_ignoring_case(F.col("m"), "erro"))) == "true", F.lit(False)))
     )
     entries = top.select(
         "response_id",
         "fetched_at",
-        F.posexplode(F.from_json(_get_ci(F.col("m"), "objetoResposta"), "array<map<string,string>>")).alias(
+        F.posexplode(F.from_json(value_ignoring_case(F.col("m"), "objetoResposta"), "array<map<string,string>>")).alias(
             "pos", "e"
         ),
     ).select(
         "response_id",
         "fetched_at",
         "pos",
-        _get_ci(F.col("e"), "parCodigo").try_cast("bigint").cast("string").alias("unidade"),
-        _get_ci(F.col("e"), "parDescricao").alias("par_descricao"),
-        _get_ci(F.col("e"), "jurCnpj").alias("jur_cnpj"),
-        _get_ci(F.col("e"), "paeEndereco").alias("pae_endereco"),
+        value_ignoring_case(F.col("e"), "parCodigo").try_cast("bigint").cast("string").alias("unidade"),
+        value_ignoring_case(F.col("e"), "parDescricao").alias("par_descricao"),
+        value_ignoring_case(F.col("e"), "jurCnpj").alias("jur_cnpj"),
+        value_ignoring_case(F.col("e"), "paeEndereco").alias("pae_endereco"),
     ).filter(F.col("unidade").isNotNull())
     first = (
         entries.groupBy("response_id", "unidade")

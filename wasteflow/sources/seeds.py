@@ -150,10 +150,10 @@ def load_waste_catalog(
         F.upper(clean_text("sigla")).alias("by_sigla"),
         F.upper(clean_text("descricao")).alias("by_desc"),
     )
-    by_sigla = F.broadcast(
+    by_sigla = (
         u.groupBy("by_sigla").agg(F.min("codigo_unidade").alias("unit_by_sigla"))
     )
-    by_desc = F.broadcast(u.groupBy("by_desc").agg(F.min("codigo_unidade").alias("unit_by_desc")))
+    by_desc = (u.groupBy("by_desc").agg(F.min("codigo_unidade").alias("unit_by_desc")))
     catalog = (
         items.join(by_sigla, items.unit_text == by_sigla.by_sigla, "left")
         .join(by_desc, items.unit_text == by_desc.by_desc, "left")
