@@ -78,6 +78,6 @@ def test_probe_identity_takes_id_and_name_independently_in_variant_order(spark):
         ("landing/1/500/500_2026-04-01_2026-04-30_9.xlsx", 1, 2, ["3", "9", "1", "X", "500", "77", "Dono Nove"]),
     ]
     df = spark.createDataFrame(rows, SHEET_ROWS)
-    lines = ing.project_lines(df, ing.layout_plan(df, ing.alias_table(spark)))
+    lines = ing.project_lines(df, ing.layout_plan(df))
     got = [tuple(r) for r in dsc.resolve_probe_identity(ing.nest_manifests(lines)).collect()]
     assert got == [("500", "55", "Dono Oito")]

@@ -98,13 +98,13 @@ def test_layout_picks_largest_sheet_header_and_aliases(spark):
     df = sheet(spark, rows)
     h = ing.detect_header(df).first()
     assert (h.sheet_no, h.header_row) == (2, 2)
-    matched = ing.resolve_columns(ing.header_cells(df, ing.detect_header(df)), ing.alias_table(spark))
+    matched = ing.resolve_columns(ing.header_cells(df, ing.detect_header(df)))
     cols = {r["field"]: (r["position"], r["pass"]) for r in matched.collect()}
     assert cols["number"] == (0, 1)
     assert cols["status"] == (1, 1)
     assert cols["treatment"] == (7, 1)
     assert cols["unit"] == (5, 1)
-    lines = ing.project_lines(df, ing.layout_plan(df, ing.alias_table(spark)))
+    lines = ing.project_lines(df, ing.layout_plan(df))
     got = {r.row_no: r for r in lines.collect()}
     assert got[3].indicated_qty == 1.5 and got[4].indicated_qty == 0.0 and got[4].received_qty is None
     m = {r.number: r for r in ing.nest_manifests(lines).collect()}
@@ -122,7 +122,7 @@ def test_harvest_leaves_out_the_report_site(spark):
     f = "landing/1/1001/r.xlsx"
     header = ["Nº MTR", "Gerador (Unidade)", "Gerador (CNPJ/CPF)", "Gerador (Nome)", "Transportador (Unidade)", "Transportador (CNPJ/CPF)", "Transportador (Nome)", "Destinador (Unidade)", "Destinador (CNPJ/CPF)", "Destinador (Nome)"]
     df = sheet(spark, [(f, 1, 1, header), (f, 1, 2, ["1", "2001", "11", "G", "3001", "22", "T", "1001", "33", "D"])])
-    lines = ing.project_lines(df, ing.layout_plan(df, ing.alias_table(spark)))
+    lines = ing.project_lines(df, ing.layout_plan(df))
     got = {(r.unidade, r.cpf_cnpj, r.nome) for r in ing.harvest_stakeholders(ing.nest_manifests(lines)).collect()}
     assert got == {("2001", "11", "G"), ("3001", "22", "T")}
     staged = ing.to_staging(ing.nest_manifests(lines)).first()

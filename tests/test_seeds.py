@@ -42,3 +42,14 @@ def test_municipalities_reject_rows_without_state_or_immediate_region(spark):
     got = {r.codigo_municipio_ibge: (r.nome, r.uf, r.mesorregiao_id) for r in accepted.collect()}
     assert got == {1: ("A2", "SP", 100), 2: ("B", "PR", None)}
     assert [r.codigo_municipio_ibge for r in rejected.collect()] == [3]
+
+
+def test_insert_counts_name_every_seed_file(spark, sf0001):
+    from wasteflow.plans import normalize as nz
+    from wasteflow.sources import tables as tb
+
+    dims = nz.build_dimensions(tb.seed_documents(spark, sf0001))
+    first = {r["metric"]: r["value"] for r in nz.seed_insert_counts(dims).collect()}
+    again = {r["metric"]: r["value"] for r in nz.seed_insert_counts(dims, dims).collect()}
+    assert {"situacao.json", "unidade.json", "residuo.json", "AC.json"} <= set(first) and min(first.values()) > 0
+    assert again == dict.fromkeys(first, 0)

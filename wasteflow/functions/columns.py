@@ -54,19 +54,6 @@ DATE_FORMATS = (
 NUMBER_PATTERN = f"^{WHITESPACE_CLASS}*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?{WHITESPACE_CLASS}*$"
 
 
-def broadcast_if_small(df, max_rows: int = 100_000):
-    """The DataFrame with a broadcast hint when it has at most `max_rows` rows.
-
-    The check counts at most `max_rows + 1` rows, so it stays cheap; above
-    the bound the planner (and AQE at run time) chooses the join instead.
-    Use it on a side that is derived and usually small but has no fixed
-    bound; the caller should checkpoint it first so it is computed once."""
-    from pyspark.sql import functions as F
-
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wasteflow.functions.columns import (
-    broadcast_if_small,
     clean_text,
     clip_text,
     digits_only,
@@ -42,7 +41,7 @@ def drop_blocked_ids(stakeholders: DataFrame, blocklist: DataFrame | None = None
     kept = stakeholders.filter(~ids.isin(*PLACEHOLDER_IDS))
     if blocklist is None:
         return kept
-    blocked = broadcast_if_small(blocklist.select(digits_only("cpf_cnpj").alias("_blocked")).distinct())
+    blocked = blocklist.select(digits_only("cpf_cnpj").alias("_blocked")).distinct()
     return kept.join(blocked, ids == F.col("_blocked"), "left_anti")
 
 

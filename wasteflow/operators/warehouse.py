@@ -264,7 +264,7 @@ def resolve_class(items: DataFrame, classes: DataFrame) -> DataFrame:
 
     Classes come only from the seed documents (no class is ever created from
     data), so the dimension is bounded and broadcast."""
-    dim = F.broadcast(
+    dim = (
         classes.select(lookup_key("descricao").alias("_ck"), "codigo_classe")
         .groupBy("_ck")
         .agg(F.min("codigo_classe").alias("codigo_classe"))
@@ -279,12 +279,12 @@ def resolve_unit(items: DataFrame, units: DataFrame, waste_catalog: DataFrame) -
     Units come only from the seed documents, so both unit lookups are
     bounded and broadcast; the waste catalog grows with learned codes and is
     left to the planner."""
-    by_sigla = F.broadcast(
+    by_sigla = (
         units.select(lookup_key("sigla").alias("_us"), "codigo_unidade")
         .groupBy("_us")
         .agg(F.min("codigo_unidade").alias("_u1"))
     )
-    by_desc = F.broadcast(
+    by_desc = (
         units.select(lookup_key("descricao").alias("_ud"), "codigo_unidade")
         .groupBy("_ud")
         .agg(F.min("codigo_unidade").alias("_u2"))

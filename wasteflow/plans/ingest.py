@@ -13,30 +13,25 @@ from wasteflow.sources import tables as tb
 from wasteflow.sources import workbooks as wb
 
 
-def clustered_rows(rows: DataFrame) -> DataFrame:
-    """Sheet rows partitioned by file and checkpointed once.
+def lines_of(rows: DataFrame) -> DataFrame:
+    """Projected manifest lines of sheet rows (file_name, sheet_no, row_no, cells).
 
-    Sheet picking, header detection, column matching and projection all
-    read the rows; the checkpoint keeps the file partitioning, so each of
-    them reads the stored rows without another scan or shuffle, and a lost
-    executor recomputes from the checkpoint rather than from the source."""
+    The header row of each file, one small row per file, is found on the scan
+    itself and checkpointed.  The sheet rows are then shuffled once, by file,
+    for picking the header cells, projecting the lines and nesting them."""
     ensure_checkpoint_dir(rows.sparkSession)
-    return ing.by_file(rows).checkpoint()
+    headers = ing.detect_header(rows).checkpoint()
+    clustered = ing.by_file(rows)
+    return ing.project_lines(clustered, ing.layout_plan(clustered, headers))
 
 
-def lines_of(rows: DataFrame, clustered: bool = False) -> DataFrame:
-    """Projected manifest lines of sheet rows (file_name, sheet_no, row_no, cells)."""
-    rows = rows if clustered else clustered_rows(rows)
-    return ing.project_lines(rows, ing.layout_plan(rows, ing.alias_table(rows.sparkSession)))
+def manifests_of(rows: DataFrame) -> DataFrame:
+    return ing.nest_manifests(lines_of(rows))
 
 
-def manifests_of(rows: DataFrame, clustered: bool = False) -> DataFrame:
-    return ing.nest_manifests(lines_of(rows, clustered))
-
-
-def staged_of(rows: DataFrame, clustered: bool = False) -> DataFrame:
+def staged_of(rows: DataFrame) -> DataFrame:
     """Latest staging form per number of the manifests in the rows."""
-    return ing.latest_per_number(ing.to_staging(manifests_of(rows, clustered)))
+    return ing.latest_per_number(ing.to_staging(manifests_of(rows)))
 
 
 def upsert_staging_rows(staging: DataFrame, incoming: DataFrame, run_ts, created_by: str = "report_ingest") -> DataFrame:
@@ -117,7 +112,7 @@ def report_ingest(
     side = {"errors": errors}
     readable = parsed.groupBy("file").agg(F.bool_and(F.col("error").isNull()).alias("readable"))
     landed = files.select("path", "length").join(readable.withColumnRenamed("file", "path"), "path", "left").select(
-        "path", "length", F.coalesce("readable", F.lit(False)).alias("readable")
+        "path", "length", F.coalesce("readable", F.lit(True)).alias("readable")
     )
     if requests is not None:
         reconciled = cov.reconcile_downloads(requests, landed)
@@ -166,7 +161,7 @@ def read_workbooks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
-    return clustered_rows(tb.scan_sheet_rows(spark, root))
+    return tb.scan_sheet_rows(spark, root)
 
 
 def pick_sheet(spark: SparkSession, root: str) -> DataFrame:
@@ -179,11 +174,11 @@ def detect_header(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_columns(spark: SparkSession, root: str) -> DataFrame:
     rows = _rows(spark, root)
-    return ing.resolve_columns(ing.header_cells(rows, ing.detect_header(rows)), ing.alias_table(spark))
+    return ing.resolve_columns(ing.header_cells(rows, ing.detect_header(rows)))
 
 
 def project_report_lines(spark: SparkSession, root: str) -> DataFrame:
-    return lines_of(_rows(spark, root), clustered=True).select(
+    return lines_of(_rows(spark, root)).select(
         "file_name", "row_no", "number", "status", "issue_date", "description", "unit", "indicated_qty",
         "received_qty", "gen_tax_id", "car_tax_id", "rec_tax_id",
     )
@@ -196,32 +191,43 @@ def project_report_lines_fixed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nest_manifests(spark: SparkSession, root: str) -> DataFrame:
-    return manifests_of(_rows(spark, root), clustered=True).select(
+    return manifests_of(_rows(spark, root)).select(
         "file_name", "number", "status", F.col("car.tax_id").alias("car_tax_id"), "item_count", "first_row"
     )
 
 
 def to_staging(spark: SparkSession, root: str) -> DataFrame:
-    return ing.to_staging(manifests_of(_rows(spark, root), clustered=True)).select(
+    return ing.to_staging(manifests_of(_rows(spark, root))).select(
         "file_name", "numero", "residuos_codigo", "residuos_classe", "cpfs_cnpjs", "data_recebimento"
     )
 
 
 def upsert_staging(spark: SparkSession, root: str) -> DataFrame:
-    merged = upsert_staging_rows(tb.staging(spark, root), staged_of(_rows(spark, root), clustered=True), RUN_TS)
+    merged = upsert_staging_rows(tb.staging(spark, root), staged_of(_rows(spark, root)), RUN_TS)
     return merged.select("numero", "situacao", "cpfs_cnpjs", "residuos_codigo", "created_dt")
 
 
 def harvest_stakeholders(spark: SparkSession, root: str) -> DataFrame:
-    return ing.harvest_stakeholders(manifests_of(_rows(spark, root), clustered=True))
+    return ing.harvest_stakeholders(manifests_of(_rows(spark, root)))
 
 
 def insert_stakeholders(spark: SparkSession, root: str) -> DataFrame:
-    harvested = ing.harvest_stakeholders(manifests_of(_rows(spark, root), clustered=True))
+    harvested = ing.harvest_stakeholders(manifests_of(_rows(spark, root)))
     return insert_stakeholder_rows(tb.stakeholders(spark, root), harvested, RUN_TS).select(
         "unidade", "cpf_cnpj", "nome", "data_final"
     )
 
 
+def report_file_errors(spark: SparkSession, root: str) -> DataFrame:
+    """One row per landed report file that can't be read, with its error text,
+    stored in the run's error table."""
+    run = Run(spark, "report_file_errors")
+    files = tb.scan_table(spark, root, "report_files")
+    errors = wb.parse_files(files).where("error IS NOT NULL").select(F.col("file").alias("path"), "error")
+    return run.write(errors.join(files.select("path", F.octet_length("content").alias("size"), "length"), "path").select(
+        "path", "length", F.when(F.col("size") > 0, "unreadable").otherwise("empty").alias("state"), "error"
+    ), "errors")
+
+
 def manifest_version_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return ing.version_conflicts(manifests_of(_rows(spark, root), clustered=True))
+    return ing.version_conflicts(manifests_of(_rows(spark, root)))

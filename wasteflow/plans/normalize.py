@@ -62,7 +62,7 @@ def dimension_members(d: Dimensions) -> DataFrame:
 
 
 def seed_insert_counts(d: Dimensions, current: Dimensions | None = None) -> DataFrame:
-    """Members inserted per seed file by this load."""
+    """Members inserted per seed file by this load, 0 for a file that adds none."""
 
     def new(df, keys, old):
         return df if old is None else df.join(old.select(*keys), keys, "left_anti")
@@ -81,25 +81,21 @@ def seed_insert_counts(d: Dimensions, current: Dimensions | None = None) -> Data
         F.lit(sd.WASTE_FILE).alias("metric")
     )
     munis = new(d.municipalities, ["codigo_municipio_ibge"], current.municipalities if current else None).select(
-        F.substring_index("seed_path", f"{sd.SEED_DIR}/", -1).alias("metric")
+        F.substring_index("seed_path", "/", -1).alias("metric")
+    )
+    inserted = labels.unionByName(coded).unionByName(waste).unionByName(munis).withColumn("n", F.lit(1))
+    fixed = F.explode(F.array(*map(F.lit, [*sd.LABEL_FILES.values(), sd.UNIT_FILE, sd.CLASS_FILE, sd.WASTE_FILE])))
+    files = d.labels.sparkSession.range(1).select(fixed.alias("metric")).unionByName(
+        d.municipalities.select(F.substring_index("seed_path", "/", -1).alias("metric"))
     )
     return (
-        labels.unionByName(coded).unionByName(waste).unionByName(munis)
+        inserted.unionByName(files.distinct().withColumn("n", F.lit(0)))
         .groupBy("metric")
-        .agg(F.count(F.lit(1)).alias("value"))
+        .agg(F.sum("n").alias("value"))
         .select(F.lit("seeds").alias("stage"), "metric", "value")
     )
 
 
-def read_dimensions(spark: SparkSession, folder: str) -> Dimensions:
-    r = spark.read.parquet
-    coded = r(f"{folder}/coded")
-    return Dimensions(
-        r(f"{folder}/seed_labels"), coded, sd.units_of(coded), sd.classes_of(coded), r(f"{folder}/seed_waste_catalog"),
-        r(f"{folder}/municipalities"), r(f"{folder}/municipality_rejects"),
-    )
-
-
 def write_dimensions(run: Run, d: Dimensions) -> Dimensions:
     w = run.write_all(
         {
