@@ -31,6 +31,13 @@ from wasteflow.sources import tables as tb
 from wasteflow.sources import workbooks as wb
 
 INSERT = "INSERT"
+# Small warehouse tables that keep the first row of each key over all batches.
+MEMBER_KEYS = {
+    "roles": ["cpf_cnpj", "tipo"],
+    "vehicles": ["cpf_cnpj", "placa_veiculo"],
+    "people": ["cpf_cnpj", "tipo_responsavel", "name_key"],
+    "drivers": ["cpf_cnpj", "name_key"],
+}
 BATCH = "batch_id"
 
 
@@ -54,7 +61,9 @@ class BatchTables:
         """Rows of all batches (or of those before `before`), with `batch_id`."""
         try:
             df = self.spark.read.parquet(f"{self.folder}/{name}")
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if before is not None:
             df = df.filter(F.col(BATCH) < before)
@@ -162,7 +171,7 @@ def ingest_batch(files: DataFrame, run_ts) -> dict[str, DataFrame]:
 
     Within the batch the file with the greatest path, then the last row,
     wins per manifest number."""
-    parsed = wb.parse_files(files.select("path", "content"))
+    parsed = wb.parse_files(files.select("path", "content")).checkpoint()
     rows = parsed.filter(F.col("error").isNull()).select(
         F.col("file").alias("file_name"), "sheet_no", "row_no", "cells"
     )
@@ -184,6 +193,7 @@ def report_stream_ingest(spark: SparkSession, root: str, run: Run | None = None,
     """Ingest each landed report once; returns the staging table after the
     stream has caught up (later batches replace earlier ones per number)."""
     run = run or Run(spark, "report_stream_ingest")
+    ensure_checkpoint_dir(spark)
     tables = BatchTables(spark, run.folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -194,6 +204,9 @@ def report_stream_ingest(spark: SparkSession, root: str, run: Run | None = None,
     incoming = tables.read("incoming")
     if incoming is None:
         return staging.select("numero", "situacao", "cpfs_cnpjs", "residuos")
+    harvested = dedupe_by_order(tables.read("harvested"), ["unidade", "cpf_cnpj"], [BATCH], keep="first").drop(BATCH)
+    stakeholders = ingest_plan.insert_stakeholder_rows(tb.stakeholders(spark, root), harvested, run.run_ts)
+    run.write(stakeholders, "stakeholders", mode="overwrite")
     latest = dedupe_by_order(incoming, ["numero"], [BATCH], keep="last").drop(BATCH)
     merged = ingest_plan.upsert_staging_rows(staging, latest, run.run_ts, "report_stream")
     return merged.select("numero", "situacao", "cpfs_cnpjs", "residuos")
@@ -249,6 +262,10 @@ def staging_normalize_stream(spark: SparkSession, root: str, run: Run | None = N
             "quarantine": m.quarantine,
             "held": m.remaining,
             "outcomes": m.outcomes,
+            "roles": m.roles,
+            "people": m.people,
+            "vehicles": m.vehicles,
+            "drivers": m.drivers,
         }
         tables.write_all(outputs, batch_id)
 
@@ -258,11 +275,11 @@ def staging_normalize_stream(spark: SparkSession, root: str, run: Run | None = N
     if facts is None:
         schema = "numero_mtr string, situacao string, tratamento string, data_emissao date, item_count int"
         return spark.createDataFrame([], schema)
-    first = dedupe_by_order(facts, ["numero_mtr"], [BATCH], keep="first")
+    for name, keys in MEMBER_KEYS.items():
+        members = dedupe_by_order(tables.read(name), keys, [BATCH], keep="first").drop(BATCH)
+        run.write(members, f"all_{name}", mode="overwrite")
     last = dedupe_by_order(facts, ["numero_mtr"], [BATCH], keep="last")
-    folded = last.select("numero_mtr", "situacao", "tratamento", "data_emissao", BATCH).join(
-        first.select("numero_mtr"), "numero_mtr", "inner"
-    )
+    folded = last.select("numero_mtr", "situacao", "tratamento", "data_emissao", BATCH)
     counts = (
         items.join(last.select("numero_mtr", BATCH), ["numero_mtr", BATCH], "left_semi")
         .groupBy("numero_mtr")
