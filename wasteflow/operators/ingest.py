@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wasteflow.functions.columns import (
-    ACCENTED,
-    UNACCENTED,
     blank_to_null,
     clean_text,
     digits_only,
@@ -189,73 +187,82 @@ def header_cells(rows: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def alias_table(spark) -> DataFrame:
+    """One row per (field, alias) with its rank and both match keys (a fixed list)."""
+    rows = [
+        (name, rank, alias) for name, _, aliases, _ in FIELDS for rank, alias in enumerate(aliases)
+    ]
+    df = spark.createDataFrame(rows, "field string, alias_rank int, alias string")
+    return df.select(
+        "field", "alias_rank", "alias", F.lower("alias").alias("alias_lower"), header_key("alias").alias("alias_key")
+    )
+
+
 # Packing of a match's rank (pass, alias rank, case rank) above its column
 # position, so that the best match is a plain numeric minimum.
 POSITION_SLOTS = 1 << 24
 ALIAS_SLOTS = 64
 
 
-def _key_text(alias: str) -> str:
-    """Header key of an alias, as `header_key` gives it."""
-    plain = alias.translate(str.maketrans(ACCENTED, UNACCENTED))
-    return "".join(ch for ch in plain if ch.isalpha() or ch.isdecimal()).lower()
-
-
-def _match_rank(aliases: tuple[str, ...], cell: F.Column) -> F.Column:
-    """Packed rank of one header cell for a field; NULL when no alias matches."""
-    ranks = []
-    for rank, alias in enumerate(aliases):
-        exact = F.when(cell["text"] == alias, 0).otherwise(1) + 2 * (ALIAS_SLOTS + rank)
-        within = F.lit(2 * (2 * ALIAS_SLOTS + rank) + 1)
-        ranks.append(F.when(cell["lower"] == alias.lower(), exact).when(F.contains(cell["key"], F.lit(_key_text(alias))), within))
-    best = ranks[0] if len(ranks) == 1 else F.least(*ranks)
-    return best.cast("bigint") * POSITION_SLOTS + cell["position"]
-
-
-def _best_match(cells: str, aliases: tuple[str, ...]) -> F.Column:
-    return F.array_min(F.transform(cells, lambda cell: _match_rank(aliases, cell)))
-
-
-def match_columns(cells: DataFrame) -> DataFrame:
-    """file_name, sheet_no, header_row and, per field, the packed best match.
+def resolve_columns(cells: DataFrame, aliases: DataFrame) -> DataFrame:
+    """0-based column of each matched field per file, with its match pass.
 
     Pass 1 tries each alias in order, exactly, then ignoring case; pass 2
     takes the leftmost header whose key contains the alias key.  Blank
     headers are skipped and a repeated header keeps its leftmost column.
-    The aliases are a fixed list, so they are matched inside each file's
-    header array, without a join."""
-    text = clean_text
-    named = F.transform(
-        "header",
-        lambda raw, i: F.struct(text(raw).alias("text"), F.lower(text(raw)).alias("lower"), header_key(text(raw)).alias("key"), i.alias("position")),
+
+    Header texts repeat across files, so the aliases (a fixed list of about
+    a hundred names, broadcast) are tested once per distinct header text;
+    the matches are joined back to each file's header cells by text.  A
+    text common to every file is a hot key there, so the match table (one
+    row per matching text and alias) is checkpointed, and the join is left to
+    AQE, which broadcasts a small side and splits skewed partitions."""
+    header = (
+        cells.select("file_name", F.posexplode("header").alias("position", "raw"))
+        .withColumn("text", clean_text("raw"))
+        .filter(F.col("text") != "")
+        .groupBy("file_name", "text")
+        .agg(F.min("position").alias("position"))
     )
-    listed = cells.select("file_name", "sheet_no", "header_row", F.filter(named, lambda c: c["text"] != "").alias("named"))
-    return listed.select(
-        "file_name", "sheet_no", "header_row",
-        *[_best_match("named", aliases).alias(name) for name, _, aliases, _ in FIELDS],
+    vocab = header.select("text").distinct().select(
+        "text", F.lower("text").alias("text_lower"), header_key("text").alias("text_key")
     )
-
-
-def resolve_columns(cells: DataFrame) -> DataFrame:
-    """0-based column of each matched field per file, with its match pass."""
-    matches = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("best")) for f in FIELD_NAMES])
-    return match_columns(cells).select("file_name", F.inline(matches)).filter(F.col("best").isNotNull()).select(
+    a = F.broadcast(aliases)
+    exact_pass = vocab.text_lower == a.alias_lower
+    matches = vocab.join(
+        a, exact_pass | ((a.alias_key != "") & F.contains(vocab.text_key, a.alias_key)), "inner"
+    ).select(
+        "text",
+        "field",
+        F.when(exact_pass, F.lit(1)).otherwise(F.lit(2)).alias("pass"),
+        (
+            (F.when(exact_pass, F.lit(1)).otherwise(F.lit(2)) * ALIAS_SLOTS + F.col("alias_rank")) * 2
+            + F.when(exact_pass & (F.col("text") == F.col("alias")), F.lit(0)).otherwise(F.lit(1))
+        ).cast("bigint").alias("rank"),
+    )
+    matches = matches.checkpoint()
+    packed = F.col("rank") * POSITION_SLOTS + F.col("position")
+    best = header.join(matches, "text", "inner").groupBy("file_name", "field").agg(F.min(packed).alias("_best"))
+    return best.select(
         "file_name",
         "field",
-        (F.col("best") % POSITION_SLOTS).cast("int").alias("position"),
-        F.floor(F.col("best") / (POSITION_SLOTS * ALIAS_SLOTS * 2)).cast("int").alias("pass"),
+        (F.col("_best") % POSITION_SLOTS).cast("int").alias("position"),
+        F.floor(F.col("_best") / (POSITION_SLOTS * ALIAS_SLOTS * 2)).cast("int").alias("pass"),
     )
 
 
-def layout_plan(rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def layout_plan(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per file: picked sheet, header row and a position per field.
 
-    `headers` is the result of `detect_header`, if the caller stored it."""
-    cells = header_cells(rows, detect_header(rows) if headers is None else headers)
-    return match_columns(cells).select(
-        "file_name", "sheet_no", "header_row",
-        *[(F.col(f) % POSITION_SLOTS).cast("int").alias(f"pos_{f}") for f in FIELD_NAMES],
+    The header row of each file (one small row per file) is checkpointed, so
+    the pass over the sheet rows that finds it runs once; column matching
+    and the plan are derived from it."""
+    cells = header_cells(rows, detect_header(rows)).checkpoint()
+    cols = resolve_columns(cells, aliases)
+    wide = cols.groupBy("file_name").agg(
+        *[F.max(F.when(F.col("field") == f, F.col("position"))).alias(f"pos_{f}") for f in FIELD_NAMES]
     )
+    return _on_file(cells.select("file_name", "sheet_no", "header_row"), wide, "left")
 
 
 def project_lines(rows: DataFrame, plan: DataFrame) -> DataFrame:
