@@ -81,24 +81,40 @@ def request_url(base: str, site: Column, variant: Column, start: Column, end: Co
     )
 
 
-def expand_requests(windows: DataFrame, base: str = BASE_URL) -> DataFrame:
-    """Three report requests per window; repeated urls collapse to one."""
+def expand_requests(windows: DataFrame, base: str = BASE_URL, *carried: str) -> DataFrame:
+    """Three report requests per window, with its `carried` columns; repeated urls collapse to one."""
     templates = F.array(
         *[F.struct(F.lit(v).alias("variant"), F.lit(t).alias("tail")) for v, t in TEMPLATES]
     )
     return (
-        windows.select("unidade", "window_start", "window_end", F.inline(templates))
+        windows.select("unidade", "window_start", "window_end", *carried, F.inline(templates))
         .select(
             request_url(base, F.col("unidade"), F.col("variant"), F.col("window_start"), F.col("window_end"), F.col("tail")).alias("url"),
             "unidade",
             "variant",
             "window_start",
             "window_end",
+            *carried,
         )
         .distinct()
     )
 
 
+def recollection_windows(open_manifests: DataFrame, as_of) -> DataFrame:
+    """Per site and month with open manifests (numero, unidade, issued): the
+    month up to the day before as_of, and their number.
+
+    Months that start on or after as_of, and manifests without a site or an
+    issue date, ask for nothing."""
+    return (
+        open_manifests.withColumn("window_start", F.trunc("issued", "MM"))
+        .filter(F.col("unidade").isNotNull() & (F.col("window_start") < _date(as_of)))
+        .groupBy("unidade", "window_start")
+        .agg(F.count_distinct("numero").alias("open_manifests"))
+        .withColumn("window_end", F.least(F.last_day("window_start"), F.date_sub(_date(as_of), 1)))
+    )
+
+
 def new_requests(planned: DataFrame, known_urls: DataFrame, run_ts, created_by: str = "planner") -> DataFrame:
     """PENDING request rows for planned urls that are not among the known ones."""
     return (

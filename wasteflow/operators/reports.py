@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wasteflow.functions.columns import lookup_key
+from wasteflow.operators.warehouse import CANCELLED_PREFIX
 
 TONNES = "decimal(38,4)"
 # Scale kept while summing, so that kilograms converted to tonnes are not
@@ -29,9 +30,6 @@ MONEY = "decimal(38,2)"
 # Unit abbreviations counted as tonnage, with their factor to tonnes.
 TONNE_FACTORS = {"TON": 1, "KG": 1000}
 
-# Status labels whose manifests are left out of every report.
-CANCELLED_PREFIX = "CANCELADO"
-
 # Lower edges (inclusive) of the tonnage bands.
 BAND_EDGES = (1000, 2000, 5000, 10000, 20000, 50000)
 
@@ -67,6 +65,8 @@ def scoped_tonnes(
         "tratamento",
         "data_emissao",
         "gerador_cpf_cnpj",
+        "transportador_cpf_cnpj",
+        "destinador_cpf_cnpj",
     )
     quantity = F.coalesce("quantidade_recebida", "quantidade_indicada")
     counted = items.join(unit_factors, "codigo_unidade", "inner").select(
@@ -141,6 +141,29 @@ def municipality_volume_bands(scoped: DataFrame, edges: Sequence[int] = BAND_EDG
     )
 
 
+def municipality_waste_flows(scoped: DataFrame, entities: DataFrame) -> DataFrame:
+    """Per generator municipality, receiver municipality, class and year:
+    tonnes, manifests and the carrier with most tonnes.
+
+    Persons and companies without a municipality form NULL groups.  A
+    manifest has one carrier, so the carriers' counts add up to the group's."""
+    keys = ["origem", "destino", "classe", "ano"]
+    receiver = entities.select(F.col("cpf_cnpj").alias("destinador_cpf_cnpj"), F.col("codigo_municipio_ibge").alias("destino"))
+    carrier = F.col("transportador_cpf_cnpj")
+    return (
+        scoped.withColumnRenamed("codigo_municipio_ibge", "origem")
+        .join(receiver, "destinador_cpf_cnpj", "left")
+        .groupBy(*keys, carrier)
+        .agg(F.sum("toneladas").alias("_t"), F.count_distinct("numero_mtr").alias("_n"))
+        .groupBy(*keys)
+        .agg(
+            F.sum("_t").cast(TONNES).alias("toneladas"),
+            F.sum("_n").alias("manifestos"),
+            F.min(F.when(carrier.isNotNull(), F.struct((-F.col("_t")).alias("_neg"), carrier.alias("_v"))))["_v"].alias("transportador_principal"),
+        )
+    )
+
+
 def size_region_market(
     scoped: DataFrame,
     municipalities: DataFrame,

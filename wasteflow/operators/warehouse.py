@@ -47,6 +47,11 @@ CODE_MAX_LEN = 20
 QUANTITY_TYPE = "decimal(14,4)"
 REASON_MAX_LEN = 2048
 
+# Receipt date that the collector stores for a manifest not yet received, and
+# how the status of a cancelled one starts.
+NOT_RECEIVED = "01/01/1900"
+CANCELLED_PREFIX = "CANCELADO"
+
 MISSING_ENTITY = "missing entity"
 MISSING_SITE = "missing site"
 VALUE_TOO_LARGE = "value too large"
@@ -62,6 +67,16 @@ def eligible_manifests(staging: DataFrame) -> DataFrame:
     )
 
 
+def open_manifests(staging: DataFrame) -> DataFrame:
+    """(numero, unidade, issued) of staged manifests neither received nor
+    cancelled when collected; unidade is the generator's site."""
+    received = ~clean_text("data_recebimento").isin("", NOT_RECEIVED)
+    cancelled = F.upper(clean_text("situacao")).startswith(CANCELLED_PREFIX)
+    return with_party_keys(staging.filter(~received & ~cancelled)).select(
+        "numero", F.col("g_site").alias("unidade"), parse_date("data_emissao").alias("issued")
+    )
+
+
 def with_party_keys(staging: DataFrame) -> DataFrame:
     """Adds per-role digits-only tax id (`g_id`, `c_id`, `r_id`) and trimmed
     site (`g_site`, ...) from the party JSON, falling back to the flat id."""
@@ -96,6 +111,36 @@ def party_keys(staging: DataFrame) -> DataFrame:
     )
 
 
+def unlisted_parties(staging: DataFrame, stakeholders: DataFrame) -> DataFrame:
+    """(unidade, cpf_cnpj, nome) of parties on staged manifests whose site and
+    tax id no stakeholder has, with their name on the first manifest.
+
+    Ids compare by digits, sites by trimmed text; a blank site is ''."""
+    parties = with_party_keys(staging).select(
+        "numero",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("role"),
+                        F.coalesce(f"{role[0]}_site", F.lit("")).alias("unidade"),
+                        F.col(f"{role[0]}_id").alias("cpf_cnpj"),
+                        F.from_json(F.col(js), PARTY_JSON)["Nome"].alias("nome"),
+                    )
+                    for i, (role, js, _, _) in enumerate(ROLES)
+                ]
+            )
+        ),
+    )
+    listed = stakeholders.select(clip_text(clean_text("unidade"), 32).alias("unidade"), digits_only("cpf_cnpj").alias("cpf_cnpj"))
+    return (
+        parties.groupBy("unidade", "cpf_cnpj")
+        .agg(F.min(F.struct("numero", "role", "nome")).alias("f"))
+        .join(listed, ["unidade", "cpf_cnpj"], "left_anti")
+        .select("unidade", "cpf_cnpj", F.col("f.nome").alias("nome"))
+    )
+
+
 def unpivot_parties(staging: DataFrame) -> DataFrame:
     """Raw party fields per staged manifest, in generator, carrier, receiver order.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wasteflow.operators import coverage as cov
+from wasteflow.operators import warehouse as wh
 from wasteflow.operators.merge import dedupe_by_order as _dedupe
 from wasteflow.plans.context import AS_OF, ORIGIN, RUN_TS, Run
 from wasteflow.sources import tables as tb
@@ -51,6 +52,21 @@ def collection_planning_job(
     return merged.select("url", "unidade", "status", "created_dt")
 
 
+def open_manifest_recollection_job(
+    spark: SparkSession, root: str, run: Run | None = None, base: str = cov.BASE_URL
+) -> DataFrame:
+    """Request the reports again that hold manifests still open when staged,
+    so that their final status and receipt get collected."""
+    run = run or Run(spark, "open_manifest_recollection_job")
+    requests = tb.requests(spark, root)
+    windows = cov.recollection_windows(wh.open_manifests(tb.staging(spark, root)), run.as_of)
+    planned = run.write(cov.expand_requests(windows, base, "open_manifests"), "planned")
+    run.write(cov.add_requests(requests, planned, run.run_ts), "requests")
+    return planned.join(requests.select("url", F.lit(True).alias("known")), "url", "left").select(
+        "url", "unidade", "window_start", "window_end", "open_manifests", F.col("known").isNull().alias("is_new")
+    )
+
+
 def stale_stakeholders(spark: SparkSession, root: str, cutoff=AS_OF) -> DataFrame:
     return cov.stale_stakeholders(tb.stakeholders(spark, root), cutoff).select("unidade", "cpf_cnpj", "data_final")
 

@@ -9,7 +9,7 @@ query over the input tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -205,9 +205,10 @@ def build_manifests(
 
     `keep` (for example `DataFrame.checkpoint`) is applied to the verdict and
     to the accepted manifests with their party keys, which every output
-    reads, so that they are computed once."""
+    reads, so that they are computed once.  Staging that already says which
+    rows are `held` is not tested for eligibility."""
     keep = keep or (lambda df: df)
-    staged = wh.eligible_manifests(staging)
+    staged = staging if "held" in staging.columns else wh.eligible_manifests(staging)
     eligible = staged.filter(~F.col("held")).drop("held")
     if verdict is None:
         verdict = keep(wh.validate_manifests(eligible, entities, sites))
@@ -244,9 +245,9 @@ def build_manifests(
     )
 
 
-def manifest_summary(m: ManifestRun) -> DataFrame:
-    counts = m.item_rows.groupBy("numero_mtr").agg(F.count(F.lit(1)).cast("int").alias("item_count"))
-    return m.facts.join(counts, "numero_mtr", "left").select(
+def manifest_summary(facts: DataFrame, item_rows: DataFrame) -> DataFrame:
+    counts = item_rows.groupBy("numero_mtr").agg(F.count(F.lit(1)).cast("int").alias("item_count"))
+    return facts.join(counts, "numero_mtr", "left").select(
         "numero_mtr",
         "situacao",
         "tipo_manifesto",
@@ -432,22 +433,23 @@ def manifest_normalize_job(spark: SparkSession, root: str, run: Run | None = Non
     entities = run.write(entities, "entities")
     sites, _ = build_sites(i.stakeholders, entities)
     sites = run.write(sites, "sites")
-    m, written = normalize_written(spark, run, i, dims, entities, sites)
-    m.facts, m.item_rows = written["manifests"], written["manifest_items"]
-    return manifest_summary(m)
+    _, written = normalize_written(spark, run, i, dims, entities, sites)
+    return manifest_summary(written["manifests"], written["manifest_items"])
+
+
+def grown_dimensions(current: dict) -> Dimensions | None:
+    """The dimensions of an earlier run, with the labels and waste codes that its manifests added."""
+    d = current.get("dims")
+    if d is None or "labels" not in current:
+        return d
+    return replace(d, labels=current["labels"], waste=current.get("waste_catalog", d.waste))
 
 
 def full_refresh(spark: SparkSession, i: Inputs, run: Run, current: dict | None = None) -> dict[str, DataFrame]:
     """Seeds, entities, sites and manifests in order, each seeing the previous
     outputs; `current` holds the tables of an earlier run to merge into."""
     current = current or {}
-    cur_dims = current.get("dims")
-    if cur_dims is not None and "labels" in current:
-        # Labels and waste codes grown by earlier manifests are the current members.
-        cur_dims = Dimensions(
-            current["labels"], cur_dims.coded, cur_dims.units, cur_dims.classes,
-            current.get("waste_catalog", cur_dims.waste), cur_dims.municipalities, cur_dims.municipality_rejects,
-        )
+    cur_dims = grown_dimensions(current)
     dims = write_dimensions(run, build_dimensions(i.seed_docs, cur_dims))
     seed_counts = seed_insert_counts(dims, cur_dims)
     entities, enriched = build_entities(i.stakeholders, i.registry, current.get("entities"))

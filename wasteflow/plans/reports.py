@@ -32,6 +32,12 @@ def municipality_volume_bands(
     return rp.municipality_volume_bands(scoped_of(warehouse_of(spark, root)), edges)
 
 
+def municipality_waste_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Tonnes moved between municipalities per class and year, with the leading carrier."""
+    w = warehouse_of(spark, root)
+    return rp.municipality_waste_flows(scoped_of(w), w.entities)
+
+
 def size_region_market(spark: SparkSession, root: str, prices: DataFrame | None = None) -> DataFrame:
     """Main waste code, tonnes, companies and market value per company
     size, industry, mesoregion and year."""

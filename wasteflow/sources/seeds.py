@@ -225,14 +225,18 @@ def load_municipalities(
     return accepted, rejected
 
 
+def candidate_codes(lines: DataFrame) -> DataFrame:
+    """Distinct site codes of a column of lines (`line`), trimmed, without blank ones."""
+    return lines.select(clean_text("line").alias("unidade")).filter(F.col("unidade") != "").distinct()
+
+
+def candidate_lines(seed_docs: DataFrame, seed_dir: str = SEED_DIR) -> DataFrame:
+    return _doc(seed_docs, CANDIDATES_FILE, seed_dir).select(F.explode(F.split("content", "\r?\n")).alias("line"))
+
+
 def read_candidates(seed_docs: DataFrame, seed_dir: str = SEED_DIR) -> DataFrame:
     """Candidate site codes: one per line, trimmed, blanks dropped, distinct,
     ordered numerically with non-numeric codes last."""
-    return (
-        _doc(seed_docs, CANDIDATES_FILE, seed_dir)
-        .select(F.explode(F.split("content", "\r?\n")).alias("line"))
-        .select(clean_text("line").alias("unidade"))
-        .filter(F.col("unidade") != "")
-        .distinct()
-        .orderBy(F.col("unidade").try_cast("bigint").asc_nulls_last(), "unidade")
+    return candidate_codes(candidate_lines(seed_docs, seed_dir)).orderBy(
+        F.col("unidade").try_cast("bigint").asc_nulls_last(), "unidade"
     )

@@ -37,6 +37,7 @@ SITE_PROBES = (
     "tested boolean, has_data boolean, created_by string, created_dt timestamp_ntz, "
     "last_modified_by string, last_modified_dt timestamp_ntz"
 )
+SITE_CANDIDATES = "line_id bigint, unidade string"
 STAKEHOLDER_CHANGES = (
     "event_id bigint, event_name string, event_ts timestamp_ntz, unidade string, "
     "cpf_cnpj string, nome string, data_inicial date, data_final date"
@@ -56,6 +57,8 @@ SCHEMAS = {
     "report_files": REPORT_FILES,
     "report_requests": REPORT_REQUESTS,
     "site_probes": SITE_PROBES,
+    "site_candidates": SITE_CANDIDATES,
+    "probe_files": REPORT_FILES,
     "stakeholder_changes": STAKEHOLDER_CHANGES,
     "partner_responses": PARTNER_RESPONSES,
     "registry_responses": REGISTRY_RESPONSES,
