@@ -156,8 +156,9 @@ def advance_coverage(stakeholders: DataFrame, as_of, run_ts, origin=ORIGIN, modi
     return out.select(*[replace.get(c, F.col(c)).alias(c) for c in stakeholders.columns])
 
 
-def request_fields(requests: DataFrame) -> DataFrame:
-    """Site, variant, dates, prefix and tail parsed out of each request url."""
+def request_fields(requests: DataFrame, *carried: str) -> DataFrame:
+    """Site, variant, dates, prefix and tail parsed out of each request url,
+    with the `carried` columns of the request."""
     parts = F.split(F.col("url"), "/")
     start_text = F.try_element_at(parts, F.lit(-6))
     end_text = F.try_element_at(parts, F.lit(-5))
@@ -169,6 +170,7 @@ def request_fields(requests: DataFrame) -> DataFrame:
         parse_url_date(end_text).alias("end_date"),
         F.call_function("substring_index", F.col("url"), F.concat(F.lit("/"), start_text, F.lit("/")), F.lit(1)).alias("prefix"),
         F.call_function("substring_index", F.col("url"), F.concat(F.lit("/"), end_text, F.lit("/")), F.lit(-1)).alias("tail"),
+        *carried,
     )
 
 
@@ -185,10 +187,8 @@ def split_failed_windows(requests: DataFrame, run_ts) -> DataFrame:
     Pieces are PENDING and inherit site and creator; a piece already present
     is not added again; the parent is removed.  Shorter failed requests and
     those crossing a month end stay as they are."""
-    f = request_fields(requests.select("url")).select("url", "start_date", "end_date", "prefix", "tail")
     parents = (
-        requests.join(f, "url", "inner")
-        .filter(F.col("status") == ERROR)
+        request_fields(requests.filter(F.col("status") == ERROR), "unidade", "created_by")
         .filter(F.trunc("start_date", "MM") == F.trunc("end_date", "MM"))
         .filter(F.datediff("end_date", "start_date") + 1 >= SPLIT_MIN_DAYS)
     )

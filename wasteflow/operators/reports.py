@@ -99,17 +99,22 @@ def _left_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
 
 
+def summed(rows: DataFrame, keys: Sequence[str], candidate: str, *measures: str) -> DataFrame:
+    """The measures (by default the tonnes) summed per group, candidate and generator.
+
+    Totals and the leading candidate are both derived from this, so the
+    counted items are joined and shuffled once."""
+    return rows.groupBy(*keys, candidate, "gerador_cpf_cnpj").agg(*[F.sum(m).alias(m) for m in measures or ("toneladas",)])
+
+
 def main_value(rows: DataFrame, keys: Sequence[str], candidate: str, weight: str = "toneladas") -> DataFrame:
     """Per group, the candidate with the largest summed weight; ties go to
     the smallest candidate.  NULL candidates never win."""
-    fine = (
-        rows.filter(F.col(candidate).isNotNull())
-        .groupBy(*keys, candidate)
-        .agg(F.sum(weight).alias("_w"))
+    fine = rows.groupBy(*keys, candidate).agg(F.sum(weight).alias("_w"))
+    best = F.struct((-F.col("_w")).alias("_neg"), F.col(candidate).alias("_v"))
+    return fine.groupBy(*keys).agg(F.min(F.when(F.col(candidate).isNotNull(), best)).alias("_best")).select(
+        *keys, F.col("_best._v").alias(candidate)
     )
-    return fine.groupBy(*keys).agg(
-        F.min(F.struct((-F.col("_w")).alias("_neg"), F.col(candidate).alias("_v"))).alias("_best")
-    ).select(*keys, F.col("_best._v").alias(candidate))
 
 
 def band(total: Column, edges: Sequence[int] = BAND_EDGES) -> Column:
@@ -125,12 +130,13 @@ def municipality_volume_bands(scoped: DataFrame, edges: Sequence[int] = BAND_EDG
     """Per municipality, state, class and year: tonnes, band, distinct
     generators and the treatment with most tonnes."""
     keys = ["codigo_municipio_ibge", "uf", "classe", "ano"]
-    totals = scoped.groupBy(*keys).agg(
+    fine = summed(scoped, keys, "tratamento")
+    totals = fine.groupBy(*keys).agg(
         F.sum("toneladas").alias("_t"),
         F.count_distinct("gerador_cpf_cnpj").alias("geradores"),
     )
     # Groups whose manifests all lack a treatment keep a NULL leading one.
-    with_leading = _left_null_safe(totals, main_value(scoped, keys, "tratamento"), keys)
+    with_leading = _left_null_safe(totals, main_value(fine, keys, "tratamento"), keys)
     toneladas = F.col("_t").cast(TONNES)
     return with_leading.select(
         *keys,
@@ -179,14 +185,14 @@ def size_region_market(
     rows = scoped.join(regions, "codigo_municipio_ibge", "left")
     if prices is not None:
         p = prices.select("codigo_residuo", F.col("preco_tonelada").cast("decimal(20,4)").alias("_price"))
-        rows = rows.join(p, "codigo_residuo", "left")
-        value = F.sum(F.col("toneladas") * F.col("_price")).cast(MONEY)
+        rows = rows.join(p, "codigo_residuo", "left").withColumn("_value", F.col("toneladas") * F.col("_price"))
     else:
-        value = F.lit(None).cast(MONEY)
+        rows = rows.withColumn("_value", F.lit(None).cast(MONEY))
+    rows = summed(rows, keys, "codigo_residuo", "toneladas", "_value")
     totals = rows.groupBy(*keys).agg(
         F.sum("toneladas").alias("_t"),
         F.count_distinct("gerador_cpf_cnpj").alias("empresas"),
-        value.alias("valor_mercado"),
+        F.sum("_value").cast(MONEY).alias("valor_mercado"),
     )
     main = main_value(rows, keys, "codigo_residuo")
     return _left_null_safe(totals, main, keys).select(
@@ -239,6 +245,7 @@ def monthly_volume_extract(
         rows = rows.filter(lookup_key("tratamento") == lookup_key(F.lit(treatment)))
     rows = rows.withColumn("grupo", group)
     keys = ["codigo_municipio_ibge", "grupo"]
+    rows = summed(rows, keys, "tratamento")
     totals = rows.groupBy(*keys).agg(F.sum("toneladas").alias("_t")).filter(F.col("_t") > 0)
     main = main_value(rows, keys, "tratamento")
     return _left_null_safe(totals, main, keys).select(

@@ -3,7 +3,7 @@
 Acceptance is decided for every manifest before any output is derived, so
 a rejected manifest contributes nothing (all or nothing without
 transactions).  Entity and site lookups run on a narrow long form of
-(manifest, role, id, site) rows; per-manifest item checks run on the item
+(manifest, role, id, site) rows, once per distinct id and site; per-manifest item checks run on the item
 array itself with higher-order functions, without a shuffle.
 """
 
@@ -46,6 +46,8 @@ NUMBER_MAX_LEN = 20
 CODE_MAX_LEN = 20
 QUANTITY_TYPE = "decimal(14,4)"
 REASON_MAX_LEN = 2048
+# From this likeness of names on, a person carrier is taken to be the driver.
+OWNER_SIMILARITY = 0.8
 
 # Receipt date that the collector stores for a manifest not yet received, and
 # how the status of a cancelled one starts.
@@ -169,22 +171,25 @@ def unpivot_parties(staging: DataFrame) -> DataFrame:
     )
 
 
-def resolve_parties(keys: DataFrame, entities: DataFrame, sites: DataFrame | None) -> DataFrame:
-    """Per (numero, role): whether the id is an entity and (id, site) a site."""
-    ents = entities.select("cpf_cnpj", F.lit(True).alias("entity_found"))
-    out = keys.join(ents, "cpf_cnpj", "left")
-    if sites is not None:
-        st = sites.select("cpf_cnpj", "unidade", F.lit(True).alias("site_found"))
-        out = out.join(st, ["cpf_cnpj", "unidade"], "left")
+def resolve_parties(keys: DataFrame, entities: DataFrame, sites: DataFrame | None = None) -> DataFrame:
+    """Per (numero, role): whether the id is an entity and (id, site) a site.
+
+    Both are looked up once per distinct (id, site), which is few rows next to
+    the manifests'.  A missing site is never found."""
+    keys = keys.withColumn("unidade", F.coalesce("unidade", F.lit("")))
+    pair = ["cpf_cnpj", "unidade"]
+    found = keys.select(*pair).distinct().join(entities.select("cpf_cnpj", F.lit(True).alias("_e")), "cpf_cnpj", "left")
+    if sites is None:
+        found = found.withColumn("_s", F.lit(False))
     else:
-        out = out.withColumn("site_found", F.lit(None).cast("boolean"))
-    return out.select(
-        "numero",
-        "role",
-        "cpf_cnpj",
-        "unidade",
-        F.coalesce("entity_found", F.lit(False)).alias("entity_found"),
-        F.coalesce("site_found", F.lit(False)).alias("site_found"),
+        found = found.join(sites.filter("unidade <> ''").select(*pair, F.lit(True).alias("_s")), pair, "left")
+    flags = found.select(
+        *pair,
+        F.coalesce("_e", F.lit(False)).alias("entity_found"),
+        F.coalesce("_s", F.lit(False)).alias("site_found"),
+    )
+    return keys.join(flags, pair).select(
+        "numero", "role", "cpf_cnpj", F.nullif("unidade", F.lit("")).alias("unidade"), "entity_found", "site_found"
     )
 
 
@@ -205,8 +210,7 @@ def validate_manifests(eligible: DataFrame, entities: DataFrame, sites: DataFram
 
     Reasons in order: missing entity, missing site (generator, carrier,
     receiver), value too large, bad items."""
-    keyed = with_party_keys(eligible.select("numero", "residuos", *[r[1] for r in ROLES], *[r[2] for r in ROLES]))
-    resolved = resolve_parties(party_keys(keyed.select("numero", *[r[1] for r in ROLES], *[r[2] for r in ROLES])), entities, sites)
+    resolved = resolve_parties(party_keys(eligible), entities, sites)
     per_manifest = resolved.groupBy("numero").agg(
         F.bool_and("entity_found").alias("all_entities"),
         F.bool_and("site_found").alias("all_sites"),
@@ -221,7 +225,7 @@ def validate_manifests(eligible: DataFrame, entities: DataFrame, sites: DataFram
         ),
         F.lit(False),
     )
-    checks = keyed.select("numero", value_too_large.alias("too_large"), json_is_array("residuos").alias("items_ok"))
+    checks = eligible.select("numero", value_too_large.alias("too_large"), json_is_array("residuos").alias("items_ok"))
     reason = (
         F.when(~F.col("all_entities"), F.lit(MISSING_ENTITY))
         .when(~F.col("all_sites"), F.lit(MISSING_SITE))
@@ -245,42 +249,32 @@ def _label_value(kind: str, col: str) -> F.Column:
 
 
 def resolve_labels(
-    eligible: DataFrame, accepted_numbers: DataFrame, labels: DataFrame
+    eligible: DataFrame, accepted_numbers: DataFrame, labels: DataFrame, keep=lambda df: df
 ) -> tuple[DataFrame, DataFrame]:
     """Stored label text per eligible manifest, and the grown label table.
 
     Values match stored labels by lookup key; values of accepted manifests
     with no match are created with their first spelling in number order.
-    A blank treatment is NULL; a blank type or status is the '' label."""
-    values = eligible.select(
-        "numero",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(kind).alias("kind"), _label_value(kind, col).alias("descricao"))
-                    for kind, col in LABEL_COLUMNS
-                ]
-            )
-        ),
-    ).filter(F.col("descricao").isNotNull())
-    values = values.withColumn("label_key", lookup_key("descricao"))
+    A blank treatment is NULL; a blank type or status is the '' label.
+    `keep` (for example `DataFrame.checkpoint`) is applied to the grown
+    table, which is read once per kind of label."""
+    values = eligible.select("numero", *[_label_value(kind, col).alias(col) for kind, col in LABEL_COLUMNS])
     base = labels.select("kind", "descricao", "label_key")
     created = (
         values.join(accepted_numbers, "numero", "left_semi")
-        .join(base.select("kind", "label_key"), ["kind", "label_key"], "left_anti")
-        .groupBy("kind", "label_key")
+        .select("numero", F.inline(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(col).alias("descricao")) for kind, col in LABEL_COLUMNS])))
+        .filter(F.col("descricao").isNotNull())
+        .groupBy("kind", lookup_key("descricao").alias("label_key"))
         .agg(F.min(F.struct("numero", "descricao")).alias("f"))
+        .join(base.select("kind", "label_key"), ["kind", "label_key"], "left_anti")
         .select("kind", F.col("f.descricao").alias("descricao"), "label_key")
     )
-    grown = base.unionByName(created)
-    resolved = values.join(
-        grown.select("kind", "label_key", F.col("descricao").alias("stored")), ["kind", "label_key"], "left"
-    )
-    per_manifest = resolved.groupBy("numero").agg(
-        *[F.max(F.when(F.col("kind") == kind, F.col("stored"))).alias(col) for kind, col in LABEL_COLUMNS]
-    )
-    out = eligible.select("numero").join(per_manifest, "numero", "left")
-    return out.select("numero", *[c for _, c in LABEL_COLUMNS]), grown
+    grown = keep(base.unionByName(created))
+    for kind, col in LABEL_COLUMNS:
+        stored = grown.filter(F.col("kind") == kind).select(F.col("label_key").alias("_key"), F.col("descricao").alias("_stored"))
+        key = F.when(F.col(col).isNotNull(), lookup_key(col))
+        values = values.join(stored, key == F.col("_key"), "left").withColumn(col, F.col("_stored")).drop("_key", "_stored")
+    return values, grown
 
 
 def explode_items(staging: DataFrame) -> DataFrame:
@@ -308,7 +302,7 @@ def resolve_class(items: DataFrame, classes: DataFrame) -> DataFrame:
     """Adds `codigo_classe` by lookup key of the class text; blank or unknown is NULL.
 
     Classes come only from the seed documents (no class is ever created from
-    data), so the dimension is bounded and broadcast."""
+    data), so the dimension is small."""
     dim = (
         classes.select(lookup_key("descricao").alias("_ck"), "codigo_classe")
         .groupBy("_ck")
@@ -321,9 +315,8 @@ def resolve_unit(items: DataFrame, units: DataFrame, waste_catalog: DataFrame) -
     """Adds `codigo_unidade`: by abbreviation, else description, else the
     catalog default of the item's code, else NULL.
 
-    Units come only from the seed documents, so both unit lookups are
-    bounded and broadcast; the waste catalog grows with learned codes and is
-    left to the planner."""
+    Units come only from the seed documents; the waste catalog grows with
+    learned codes."""
     by_sigla = (
         units.select(lookup_key("sigla").alias("_us"), "codigo_unidade")
         .groupBy("_us")
@@ -434,14 +427,19 @@ def _carrier(c: str) -> F.Column:
     return F.from_json(F.col("transportador"), PARTY_JSON)[c]
 
 
+def _driver_similarity() -> F.Column:
+    return name_similarity(_carrier("Motorista"), _carrier("Nome"))
+
+
+def _owner_driver() -> F.Column:
+    return F.when(F.length("c_id") == 11, _driver_similarity() >= OWNER_SIMILARITY)
+
+
 def flag_owner_drivers(staging: DataFrame) -> DataFrame:
     """Driver-to-carrier name similarity; `proprio` only for person carriers."""
     keyed = staging if "c_id" in staging.columns else with_party_keys(staging)
-    sim = name_similarity(_carrier("Motorista"), _carrier("Nome"))
     return keyed.filter(F.col("transportador").isNotNull()).select(
-        "numero",
-        sim.alias("similarity"),
-        F.when(F.length("c_id") == 11, sim >= 0.8).alias("proprio"),
+        "numero", _driver_similarity().alias("similarity"), _owner_driver().alias("proprio")
     )
 
 
@@ -457,12 +455,9 @@ def carrier_vehicles(accepted: DataFrame) -> DataFrame:
 def carrier_drivers(accepted: DataFrame) -> DataFrame:
     """One driver per (carrier, normalised name); spelling and owner flag
     are those of the first manifest by number."""
-    flags = flag_owner_drivers(accepted)
-    drivers = accepted.select("numero", F.col("c_id").alias("cpf_cnpj"), _carrier("Motorista").alias("raw")).filter(
-        ~is_blank("raw")
-    )
     return (
-        drivers.join(flags.select("numero", "proprio"), "numero", "left")
+        accepted.select("numero", F.col("c_id").alias("cpf_cnpj"), _carrier("Motorista").alias("raw"), _owner_driver().alias("proprio"))
+        .filter(~is_blank("raw"))
         .withColumn("name_key", name_key("raw"))
         .groupBy("cpf_cnpj", "name_key")
         .agg(F.min(F.struct("numero", clean_text("raw").alias("nome"), "proprio")).alias("f"))
@@ -511,7 +506,7 @@ def upsert_manifests(manifests: DataFrame | None, facts: DataFrame) -> DataFrame
     return upsert(manifests.select(facts.columns), facts, ["numero_mtr"], update=FACT_UPDATABLE, keep=FACT_FIRST)
 
 
-def _snapshot(rows: DataFrame, run_ts, ts_name: str) -> DataFrame:
+def _snapshot(rows: DataFrame, run_ts, ts_name: str, *extra: F.Column) -> DataFrame:
     keyed = rows if "g_id" in rows.columns else with_party_keys(rows)
     text_cols = [
         c
@@ -538,7 +533,7 @@ def _snapshot(rows: DataFrame, run_ts, ts_name: str) -> DataFrame:
     if "created_dt" in rows.columns:
         out.append(F.col("created_dt"))
     out.append(F.lit(run_ts).cast("timestamp_ntz").alias(ts_name))
-    return keyed.select(*out)
+    return keyed.select(*out, *extra)
 
 
 def archive_processed(accepted_staged: DataFrame, run_ts) -> DataFrame:
@@ -549,9 +544,4 @@ def archive_processed(accepted_staged: DataFrame, run_ts) -> DataFrame:
 
 def quarantine_rejected(rejected_staged: DataFrame, run_ts) -> DataFrame:
     """The same snapshot of rejected rows, with the reason cut to 2048 characters."""
-    snap = _snapshot(rejected_staged, run_ts, "error_dt")
-    return snap.join(
-        rejected_staged.select("numero", F.substring("reason", 1, REASON_MAX_LEN).alias("error_description")),
-        "numero",
-        "inner",
-    )
+    return _snapshot(rejected_staged, run_ts, "error_dt", clip_text("reason", REASON_MAX_LEN).alias("error_description"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wasteflow.operators import entities as ent
 from wasteflow.operators import warehouse as wh
 from wasteflow.operators.merge import append_missing, upsert
-from wasteflow.plans.context import Run, ensure_checkpoint_dir
+from wasteflow.plans.context import RUN_TS, Run, ensure_checkpoint_dir
 from wasteflow.sources import responses as rsp
 from wasteflow.sources import seeds as sd
 from wasteflow.sources import tables as tb
@@ -203,9 +203,9 @@ def build_manifests(
     """Validate eligible staged manifests, then derive every warehouse output
     from the accepted ones only.
 
-    `keep` (for example `DataFrame.checkpoint`) is applied to the verdict and
-    to the accepted manifests with their party keys, which every output
-    reads, so that they are computed once.  Staging that already says which
+    `keep` (for example `DataFrame.checkpoint`) is applied to the verdict, to
+    the labels and to the accepted manifests with their party keys, which the
+    outputs share, so that they are computed once.  Staging that already says which
     rows are `held` is not tested for eligibility."""
     keep = keep or (lambda df: df)
     staged = staging if "held" in staging.columns else wh.eligible_manifests(staging)
@@ -219,8 +219,8 @@ def build_manifests(
         F.when(~F.col("held") & ~F.col("accepted"), F.col("reason")).alias("reason"),
     )
     accepted_staged = eligible.join(accepted_numbers, "numero", "left_semi")
-    accepted = keep(wh.with_party_keys(accepted_staged))
-    label_values, labels = wh.resolve_labels(eligible, accepted_numbers, dims.labels)
+    accepted = keep(wh.with_party_keys(accepted_staged).drop("residuos", "gerador", "destinador"))
+    label_values, labels = wh.resolve_labels(eligible, accepted_numbers, dims.labels, keep)
     facts = wh.fact_rows(accepted, label_values)
     items = wh.resolve_unit(wh.resolve_class(wh.explode_items(accepted_staged), dims.classes), dims.units, dims.waste)
     item_rows = wh.item_rows(items)
@@ -546,10 +546,8 @@ def upsert_sites(spark: SparkSession, root: str) -> DataFrame:
     return sites.select("cpf_cnpj", "unidade", "endereco")
 
 
-def _chain(spark: SparkSession, root: str, run_ts=None) -> Warehouse:
-    from wasteflow.plans.context import RUN_TS
-
-    return build_warehouse(inputs(spark, root), run_ts or RUN_TS)
+def _chain(spark: SparkSession, root: str, run_ts=RUN_TS) -> Warehouse:
+    return build_warehouse(inputs(spark, root), run_ts)
 
 
 def eligible_manifests(spark: SparkSession, root: str) -> DataFrame:
@@ -565,14 +563,17 @@ def unpivot_parties(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_entities(spark: SparkSession, root: str) -> DataFrame:
-    w = _chain(spark, root)
-    r = wh.resolve_parties(wh.party_keys(tb.staging(spark, root)), w.entities, None)
+    i = inputs(spark, root)
+    entities, _ = build_entities(i.stakeholders, i.registry)
+    r = wh.resolve_parties(wh.party_keys(i.staging), entities)
     return r.select("numero", "role", "cpf_cnpj", F.col("entity_found").alias("found"))
 
 
 def resolve_sites(spark: SparkSession, root: str) -> DataFrame:
-    w = _chain(spark, root)
-    r = wh.resolve_parties(wh.party_keys(tb.staging(spark, root)), w.entities, w.sites)
+    i = inputs(spark, root)
+    entities, _ = build_entities(i.stakeholders, i.registry)
+    sites, _ = build_sites(i.stakeholders, entities)
+    r = wh.resolve_parties(wh.party_keys(i.staging), entities, sites)
     return r.select("numero", "role", F.col("site_found").alias("found"))
 
 
