@@ -4,12 +4,14 @@ Nothing reads the clock: the run timestamp, the planning day and the
 origin are parameters with fixed defaults.  Jobs write every table to a
 fresh folder of the run under one output root, which comes from the
 session: `wasteflow.output.dir`, else `<spark.checkpoint.dir>/wasteflow`,
-else `<spark.sql.warehouse.dir>/wasteflow`.
+else `<spark.sql.warehouse.dir>/wasteflow`, which on a cluster must not be
+a local path.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -31,7 +33,10 @@ def output_root(spark: SparkSession) -> str:
     ckpt = conf.get("spark.checkpoint.dir", None)
     if ckpt:
         return ckpt.rstrip("/") + "/wasteflow"
-    return conf.get("spark.sql.warehouse.dir").rstrip("/") + "/wasteflow"
+    warehouse = conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith(("file:", "/")) and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError(f"executors may not share {warehouse}: set {OUTPUT_CONF} or spark.checkpoint.dir to a shared folder")
+    return warehouse.rstrip("/") + "/wasteflow"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

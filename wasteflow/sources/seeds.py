@@ -125,8 +125,7 @@ def load_waste_catalog(
 ) -> DataFrame:
     """Waste catalog: hazard flag and default unit by abbreviation, else description.
 
-    The unit lookups are built from the unit seed document, a fixed small
-    list, and are broadcast."""
+    The unit lookups are built from the unit seed document, a small list."""
     schema = (
         "array<struct<codigo_residuo:string, descricao:string, perigoso:int, "
         "unidade_medida_sigla:string>>"
@@ -150,10 +149,8 @@ def load_waste_catalog(
         F.upper(clean_text("sigla")).alias("by_sigla"),
         F.upper(clean_text("descricao")).alias("by_desc"),
     )
-    by_sigla = (
-        u.groupBy("by_sigla").agg(F.min("codigo_unidade").alias("unit_by_sigla"))
-    )
-    by_desc = (u.groupBy("by_desc").agg(F.min("codigo_unidade").alias("unit_by_desc")))
+    by_sigla = u.groupBy("by_sigla").agg(F.min("codigo_unidade").alias("unit_by_sigla"))
+    by_desc = u.groupBy("by_desc").agg(F.min("codigo_unidade").alias("unit_by_desc"))
     catalog = (
         items.join(by_sigla, items.unit_text == by_sigla.by_sigla, "left")
         .join(by_desc, items.unit_text == by_desc.by_desc, "left")
