@@ -130,6 +130,21 @@ def test_surrogates_keep_format_identity_and_difference(spark):
     assert got[0] != rows_by_id(surrogates.pseudonymized(table(spark, texts), "other"))[0]["text"]
 
 
+def test_surrogates_leave_no_part_of_tokens_and_neighbours(spark):
+    # Invented tokens, addresses and numbers.
+    token, phone = "0123456789abcdef" * 2, "+1 (826) 555-4081"
+    after = ["190.137.223.204", "4245 1005 8116 9930", "123-45-6789", "19" + token, "77ann@mail.example.com"]
+    texts = [f"{token} {token.upper()} {token.capitalize()[:-1]}F", *(f"{phone} {x}" for x in after), f"{phone}.5 times", "+7 495 123-45-6789"]
+    got = rows_by_id(surrogates.pseudonymized(table(spark, texts), "k"))
+    lower, upper, mixed = got[0]["text"].split(" ")
+    assert re.fullmatch("[0-9a-f]{32}", lower) and lower != token and upper == lower.upper() and mixed.lower() == lower
+    assert [got[i]["n_entities"] for i in range(len(texts))] == [3] + [2] * len(after) + [1, 1]
+    for i, x in enumerate(after, 1):
+        made = re.fullmatch(r"\+\d \(\d{3}\) \d{3}-\d{4} (.+)", got[i]["text"])
+        assert made and made[1] != x and not made[1].endswith(x[-8:-4])
+    assert re.fullmatch(r"\+\d \(\d{3}\) \d{3}-\d{4}\.5 times", got[6]["text"]) and "4081" not in got[6]["text"]
+
+
 def test_language_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang").collect()
     held = [r for r in docs if zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0]

@@ -15,14 +15,27 @@ TITLES = {
     "f": ["Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Señora", "Sra", "Г-жа", "Госпожа"],
 }
 TITLE = r"(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.? "
-ENTITY = (
-    r"(?<![\p{L}\p{N}])(?:"
+#: Entities that can begin with a digit but are no part of a phone number, and numbers that look like one.
+MIXED = (
     r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"  # mail address
-    r"|[0-9a-f]{32,128}+(?![\p{L}\p{N}])"  # access token
+    r"|[0-9A-Fa-f]{32,128}+(?![\p{L}\p{N}])"  # access token
     r"|\d{1,3}+(?:\.\d{1,3}+){3}(?![\p{L}\p{N}])"  # network address
+)
+INSURANCE = r"\d{3}-\d{2}-\d{4}(?!\d)"
+CARDS_AHEAD = r"(?:(?:[ -]\d{4}){4})+(?!\d|[ -]\d{4}(?!\d))"
+
+
+def _phone(ahead: str) -> str:
+    """A phone number that ends before `ahead`, whose first digits could else pass for its last ones."""
+    return rf"\+\d{{1,3}}+[ -]?(?:\(\d{{1,4}}\)|\d{{1,4}})(?:(?!{ahead})[ -]?\d{{2,4}}){{2,4}}(?!\d)"
+
+
+ENTITY = (
+    rf"(?<![\p{{L}}\p{{N}}])(?:{MIXED}"
     r"|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}(?!\d)|\d{13,19}+(?![\p{L}\p{N}])"  # card number
-    r"|\d{3}-\d{2}-\d{4}(?!\d)"  # insurance number
-    r"|\+\d{1,3}+[ -]?(?:\(\d{1,4}\)|\d{1,4})(?:[ -]?\d{2,4}){2,4}(?!\d)"  # phone number
+    rf"|{INSURANCE}"
+    # What is no phone number without digits that look like another number has them as its own.
+    rf"|{_phone(rf'[ -](?:{MIXED}|{INSURANCE})|{CARDS_AHEAD}')}|{_phone(rf'[ -](?:{MIXED})')}"
     rf"|{TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"  # person
     r")"
 )
@@ -42,7 +55,7 @@ def kind_of(value: Column) -> Column:
     """mail, person, ip, token or number; the two last keep their separators."""
     return (
         F.when(value.contains("@"), "mail").when(value.rlike(rf"\A{TITLE}"), "person")
-        .when(value.rlike(r"\A\d+\.\d+\.\d+\.\d+\z"), "ip").when(value.rlike(r"\A(?=.*[a-f])[0-9a-f]+\z"), "token").otherwise("number")
+        .when(value.rlike(r"\A\d+\.\d+\.\d+\.\d+\z"), "ip").when(value.rlike(r"\A(?=.*[A-Fa-f])[0-9A-Fa-f]+\z"), "token").otherwise("number")
     )
 
 
@@ -117,10 +130,14 @@ def render(value: Column, contents: Column) -> Column:
     digits = lambda i: F.length(F.regexp_replace(F.substr(value, F.lit(1), i), r"\D", "")) + 1
     letters = F.filter(F.split(value, ""), lambda c: c != "")
     number = F.array_join(F.transform(letters, lambda c, i: F.when(c.rlike(r"\d"), F.substr(made, digits(i), F.lit(1))).otherwise(c)), "")
-    mail = F.array_join(F.transform(letters, lambda c, i: F.when(c.rlike("[A-Z]"), F.upper(F.substr(made, i + 1, F.lit(1)))).otherwise(F.substr(made, i + 1, F.lit(1)))), "")
+    cased = F.array_join(F.transform(letters, lambda c, i: F.when(c.rlike("[A-Z]"), F.upper(F.substr(made, i + 1, F.lit(1)))).otherwise(F.substr(made, i + 1, F.lit(1)))), "")
     names = F.array_join(F.transform(keys(value), lambda k: F.initcap(F.element_at(contents, k))), " ")
     title = F.regexp_extract(value, rf"\A{TITLE}", 0)
-    return F.when(kind == "person", F.concat(title, names)).when(kind == "number", number).when(kind == "mail", mail).otherwise(made)
+    return (
+        F.when(kind == "person", F.concat(title, names)).when(kind == "number", number)
+        # A token's digits can become letters, which are capitals where all of its letters are.
+        .when((kind == "token") & (value == F.upper(value)), F.upper(made)).when(kind.isin("mail", "token"), cased).otherwise(made)
+    )
 
 
 def pseudonymized(docs: DataFrame, secret: str) -> DataFrame:
