@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 KINDS = {"string": pa.string(), "long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
 KINDS |= {f"array<{name}>": pa.list_(kind) for name, kind in KINDS.items()}
@@ -46,3 +47,17 @@ def per_text(
     key = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
     schema = ", ".join([f"doc_id {key}", *(f"{name} {kind}" for name, kind in columns.items())])
     return docs.select("doc_id", "text").mapInArrow(run, schema)
+
+
+def row_keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a row key as doc_id: never null, and different for
+    different texts of one doc_id.  Keys of rows without doc_id sort last."""
+    key = F.struct(F.isnull("doc_id").alias("missing"), "doc_id", F.xxhash64("text").alias("version"))
+    return docs.withColumn("doc_id", key)
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose row key is no doc_id of `rejected`, with all their columns."""
+    keys = rejected.select(F.col("doc_id.doc_id").alias("rejected_id"), F.col("doc_id.version").alias("rejected_version")).distinct()
+    same = docs["doc_id"].eqNullSafe(keys["rejected_id"]) & (F.xxhash64(docs["text"]) == keys["rejected_version"])
+    return docs.join(keys, same, "left_anti")

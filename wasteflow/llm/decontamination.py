@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wasteflow.llm.corpus import per_text, plain_words
+from wasteflow.llm.corpus import per_text, plain_words, row_keyed, without
 
 #: Odd multipliers that fold the word hashes of a shingle into one.
 FOLD = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
@@ -97,5 +97,4 @@ def benchmark_matches(
 
 def decontaminate(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents in which no benchmark item is found, with all their columns."""
-    found = benchmark_matches(docs, items).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left_anti")
+    return without(docs, benchmark_matches(row_keyed(docs), items))

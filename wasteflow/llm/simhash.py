@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wasteflow.llm.components import components
-from wasteflow.llm.corpus import per_text
+from wasteflow.llm.corpus import per_text, row_keyed, without
 from wasteflow.plans.context import ensure_checkpoint_dir
 
 SEED = 42
@@ -105,7 +105,7 @@ def near_duplicates(docs: DataFrame, width: int = 3, crowd: int = 1000) -> DataF
 
 
 def first_of_groups(docs: DataFrame, width: int = 3) -> DataFrame:
-    """All columns of one document of each near-duplicate group, that of smallest doc_id."""
-    others = near_duplicates(docs, width).where("doc_id <> component_id OR doc_id IS NULL AND component_id IS NOT NULL")
-    others = others.select(F.col("doc_id").alias("other_id")).distinct()
-    return docs.join(others, docs["doc_id"].eqNullSafe(others["other_id"]), "left_anti")
+    """All columns of one document of each near-duplicate group, that of smallest doc_id.
+
+    Rows without doc_id come last.  Repeated rows (same doc_id and text) count as one document."""
+    return without(docs, near_duplicates(row_keyed(docs), width).where("doc_id <> component_id"))

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wasteflow.llm.corpus import per_text, plain_words
+from wasteflow.llm.corpus import per_text, plain_words, row_keyed, without
 
 GRADES = 4
 
@@ -119,5 +119,4 @@ def severities(docs: DataFrame, model: SeverityModel, reject: float = 0.5) -> Da
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that aren't rejected as toxic, with all their columns."""
-    found = severities(docs, train(docs, labels)).where("toxic").select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left_anti")
+    return without(docs, severities(row_keyed(docs), train(docs, labels)).where("toxic"))
