@@ -96,6 +96,12 @@ def test_line_runs_lose_later_copies(spark):
     assert got == {d: expected[d] for d in range(len(texts))}
 
 
+def test_line_runs_are_cut_in_rows_without_doc_id(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(None, f"a\n{passage}"), (None, f"b\n{passage}\n{passage}"), (3, f"c\n{passage}")], "doc_id long, text string")
+    assert {r["text"] for r in line_runs.without_repeats(docs).collect()} == {"a", "b", f"c\n{passage}"}
+
+
 def test_license_names_equal_a_search_word_by_word(spark):
     rng = random.Random(4)
     words = ["MIT", "license", "Apache", "cc", "by", "gnu", "general", "public", "é", "x"]

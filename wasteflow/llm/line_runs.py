@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from wasteflow.plans.context import ensure_checkpoint_dir
 
-DOC = ["doc_id", "version"]
+#: What tells a document: whether its doc_id is missing, the doc_id (never null) and the hash of the text.
+DOC = ["missing", "doc_id", "version"]
 
 
 def split_lines(text) -> F.Column:
@@ -33,10 +34,11 @@ def ranked(rows: DataFrame, first: str, second: str) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """Lines that occur more than once, with their rank, where enough of them follow each other.
 
-    Columns: doc_id, version (hash of the text), line, rank, words, island
+    Columns: those of DOC, line, rank, words, island
     (equal for neighbouring lines) and end (words up to and including the line)."""
     line = F.posexplode(split_lines(F.col("text"))).alias("line", "content")
-    lines = docs.select("doc_id", F.xxhash64("text").alias("version"), line).select(
+    known = F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType)).alias("doc_id")
+    lines = docs.select(F.isnull("doc_id").alias("missing"), known, F.xxhash64("text").alias("version"), line).select(
         *DOC, "line", F.xxhash64("content").alias("a"), F.xxhash64(F.lit("line"), "content").alias("b"),
         F.regexp_count("content", F.lit(r"\S+")).alias("words"),
     )
@@ -51,7 +53,7 @@ def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, version, first, last): from each line on, and up to each line,
+    """DOC, first and last: from each line on, and up to each line,
     the shortest run of `min_words` words.  Longer repeated runs consist of these."""
     island = Window.partitionBy(*DOC, "island")
     none = F.lit(None).cast("int")
@@ -75,7 +77,7 @@ def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     runs is an array of (first, last) line numbers from 0.  A run has at
     least `min_words` words and stands, line for line, earlier in the order
-    of (doc_id, text hash, line)."""
+    of (doc_id, text hash, line), where rows without doc_id come last."""
     ensure_checkpoint_dir(docs.sparkSession)
     lines = repeated_lines(docs, min_words).checkpoint()
     runs = shortest_runs(lines, min_words).withColumn("level", F.floor(F.log2(F.col("last") - F.col("first") + 1)).cast("int")).checkpoint()
@@ -107,7 +109,8 @@ def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
     reach = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     joined = found.withColumn("new", F.when(F.col("first") <= reach + 1, 0).otherwise(1)).withColumn("group", F.sum("new").over(order))
     maximal = joined.groupBy(*DOC, "group").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    return maximal.groupBy(*DOC).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
+    listed = maximal.groupBy(*DOC).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
+    return listed.select(F.when(~F.col("missing"), F.col("doc_id")).alias("doc_id"), "version", "runs")
 
 
 def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
