@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wasteflow.llm import bpe, decontamination, language, licenses, line_runs, simhash, surrogates, token_counts, toxicity, winnowing
+from wasteflow.llm import (
+    bpe, decontamination, exact_copies, language, lexical_search, licenses, line_runs, simhash, surrogates, token_counts, toxicity, winnowing,
+)
 from wasteflow.llm.corpus import scan
+from wasteflow.plans.context import Run, ensure_checkpoint_dir
 
 
 def piece_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -63,3 +66,15 @@ def toxic_severity(spark: SparkSession, root: str) -> DataFrame:
     """Expected severity of toxic language in every document, learnt from the labels."""
     docs = scan(spark, root, "documents")
     return toxicity.severities(docs, toxicity.train(docs, scan(spark, root, "labels")))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by their words."""
+    return lexical_search.best_documents(scan(spark, root, "documents"), scan(spark, root, "benchmark"))
+
+
+def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Of equal texts the document that stays, for every document."""
+    ensure_checkpoint_dir(spark)
+    memory = exact_copies.remember(spark, root, Run(spark, "exact_copies").folder)
+    return exact_copies.copies(spark, root, memory).withColumnRenamed("digest", "text_sha256")
