@@ -1,30 +1,8 @@
-"""A full refresh replayed on its own outputs leaves every table unchanged,
-and staged input reconciles with the outcomes."""
+"""Staged input reconciles with the outcomes of a full refresh."""
 
 from __future__ import annotations
 
-import tempfile
-
 from wasteflow.plans import normalize
-from wasteflow.plans.context import Run
-
-TABLES = ("manifests", "manifest_items", "labels", "waste_catalog", "roles", "people", "vehicles", "drivers", "history", "quarantine", "staging")
-
-
-def rows(df, drop=()):
-    return sorted(map(tuple, df.drop(*drop).collect()), key=repr)
-
-
-def test_replay_changes_no_table(spark, sf0001):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    i = normalize.inputs(spark, sf0001)
-    first = normalize.full_refresh(spark, i, Run(spark, "refresh", root=folder, run_id="first"))
-    second = normalize.full_refresh(spark, i, Run(spark, "refresh", root=folder, run_id="second"), current=first)
-    for name in TABLES:
-        assert rows(second[name], ("history_dt", "error_dt")) == rows(first[name], ("history_dt", "error_dt")), name
-    assert rows(second["entities"], ("action",)) == rows(first["entities"], ("action",))
-    assert rows(second["sites"], ("action",)) == rows(first["sites"], ("action",))
-    assert second["outcomes"].filter("outcome <> 'held'").count() == 0
 
 
 def test_outcomes_reconcile_with_staged_input(spark, sf0001):

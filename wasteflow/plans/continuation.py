@@ -1,9 +1,8 @@
-"""Jobs that continue from the tables of an earlier refresh.
+"""Jobs that continue from the stored warehouse of an earlier refresh.
 
-A refresh leaves its warehouse, what is left of staging, history and
-quarantine in its run folder.  A later run reads them from there, adds new
-or repaired input and writes the merged tables to its own folder, so a run
-that fails halfway leaves the earlier tables as they were.
+The warehouse lies in a store, which outlives the runs.  Each run is one
+numbered batch: it stages new or repaired input and merges only what that
+input changes.
 """
 
 from __future__ import annotations
@@ -13,93 +12,73 @@ from pyspark.sql import functions as F
 
 from wasteflow.operators import ingest as ing
 from wasteflow.operators import warehouse as wh
-from wasteflow.operators.merge import dedupe_by_order
 from wasteflow.plans import normalize as nz
 from wasteflow.plans.context import Run, ensure_checkpoint_dir
 from wasteflow.plans.ingest import insert_stakeholder_rows, manifests_of, upsert_staging_rows
-from wasteflow.sources import seeds as sd
+from wasteflow.plans.store import BATCH, Store, merge_parties, normalize_batch
 from wasteflow.sources import tables as tb
 
-STORED = (
-    "entities", "sites", "manifests", "manifest_items", "labels", "waste_catalog", "roles", "people",
-    "vehicles", "drivers", "history", "quarantine", "staging", "outcomes",
-)
 
-
-def stored_tables(spark: SparkSession, folder: str) -> dict:
-    """The tables that a refresh wrote to its run folder, as `full_refresh` takes them."""
-    read = lambda name: spark.read.parquet(f"{folder}/{name}")
-    coded = read("coded")
-    dims = nz.Dimensions(
-        read("seed_labels"), coded, sd.units_of(coded), sd.classes_of(coded), read("seed_waste_catalog"),
-        read("municipalities"), read("municipality_rejects"),
-    )
-    return {name: read(name) for name in STORED} | {"dims": dims}
+def refresh(store: Store, run: Run, i: nz.Inputs, number: int) -> DataFrame:
+    """Entities, sites and staged manifests into the store; returns the manifests' outcomes."""
+    ensure_checkpoint_dir(run.spark)
+    merge_parties(store, run, i.stakeholders, i.registry)
+    return normalize_batch(store, run, i.staging, i.seed_docs, number)
 
 
-def refresh_with_reports(run: Run, i: nz.Inputs, current: dict, rows: DataFrame) -> dict:
-    """Stage the manifests of newly collected sheet rows, add their parties to
-    the stakeholders, and merge what can be normalised into the `current` tables."""
-    manifests = run.write(manifests_of(rows), "report_manifests")
+def refresh_with_reports(store: Store, run: Run, i: nz.Inputs, rows: DataFrame, number: int) -> DataFrame:
+    """Stage the manifests of newly collected sheet rows beside the stored
+    backlog, add their parties to the stakeholders, and refresh the store."""
+    manifests = run.write(manifests_of(rows), "report_manifests", mode="overwrite")
+    backlog = store.backlog(before=number)
+    staging = i.staging if backlog is None else backlog
     new = run.write_all(
         {
             "stakeholders": insert_stakeholder_rows(i.stakeholders, ing.harvest_stakeholders(manifests), run.run_ts),
-            "staged": upsert_staging_rows(current["staging"], ing.latest_per_number(ing.to_staging(manifests)), run.run_ts),
+            "staged": upsert_staging_rows(staging, ing.latest_per_number(ing.to_staging(manifests)), run.run_ts),
         }
     )
-    inputs = nz.Inputs(new["staged"], new["stakeholders"], i.registry, i.seed_docs)
-    return nz.full_refresh(run.spark, inputs, run, current | {"staging": new["staged"]})
-
-
-def incremental_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    """A full refresh, then a second run that merges the manifests of the
-    collected reports into its tables; one row per stored manifest with the
-    runs that accepted it."""
-    i = nz.inputs(spark, root)
-    first_run = Run(spark, "incremental_refresh_job")
-    nz.full_refresh(spark, i, first_run)
-    first = stored_tables(spark, first_run.folder)
-    second = refresh_with_reports(Run(spark, "incremental_refresh_job"), i, first, tb.scan_sheet_rows(spark, root))
-    accepted = [
-        t["outcomes"].filter("outcome = 'accepted'").select("numero", F.lit(name).alias("run"))
-        for name, t in (("first", first), ("second", second))
-    ]
-    runs = accepted[0].unionByName(accepted[1]).groupBy(F.col("numero").alias("numero_mtr")).agg(
-        F.when(F.min("run") != F.max("run"), "both").otherwise(F.min("run")).alias("runs")
+    return refresh(store, run, nz.Inputs(new["staged"], new["stakeholders"], i.registry, i.seed_docs), number)
+
+
+def incremental_refresh_job(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """A full refresh into a store, then a second run that merges the manifests
+    of the collected reports; one row per stored manifest with the runs that
+    accepted it."""
+    i, job = nz.inputs(spark, root), "incremental_refresh_job"
+    store = store or Store(spark, Run(spark, job).path("warehouse"))
+    refresh(store, Run(spark, job), i, 1)
+    refresh_with_reports(store, Run(spark, job), i, tb.scan_sheet_rows(spark, root), 2)
+    first, last = F.min(BATCH), F.max(BATCH)
+    runs = store.read("outcomes").filter("outcome = 'accepted'").groupBy(F.col("numero").alias("numero_mtr")).agg(
+        F.when(first != last, "both").when(first == 1, "first").otherwise("second").alias("runs")
     )
-    return nz.manifest_summary(second["manifests"], second["manifest_items"]).join(runs, "numero_mtr").select(
+    return store.table("manifests").join(runs, "numero_mtr").select(
         "numero_mtr", "runs", "situacao", "tratamento", "data_emissao", "data_recebimento", "gerador_cpf_cnpj",
-        "transportador_cpf_cnpj", "destinador_cpf_cnpj", "item_count",
+        "transportador_cpf_cnpj", "destinador_cpf_cnpj", F.size("items").alias("item_count"),
     )
 
 
-def replay_quarantine(run: Run, i: nz.Inputs, current: dict) -> tuple[DataFrame, dict]:
+def replay_quarantine(store: Store, run: Run, i: nz.Inputs, number: int) -> DataFrame:
     """Validate the quarantined manifests again, their own parties added to the stakeholders.
 
     Accepted ones move to the warehouse and to history; the others stay in
     quarantine with the reason that still applies.  Returns a row per
-    quarantined number, and the tables written."""
+    quarantined number."""
     ensure_checkpoint_dir(run.spark)
-    quarantined = dedupe_by_order(current["quarantine"], ["numero"], ["error_dt"], keep="last")
+    quarantined = run.write(store.quarantined(before=number), "replayed", mode="overwrite")
     staged = quarantined.drop("error_dt", "error_description").withColumn("held", F.lit(False))
-    stakeholders = run.write(
-        insert_stakeholder_rows(i.stakeholders, wh.unlisted_parties(staged, i.stakeholders), run.run_ts), "stakeholders"
+    stakeholders = insert_stakeholder_rows(i.stakeholders, wh.unlisted_parties(staged, i.stakeholders), run.run_ts)
+    merge_parties(store, run, run.write(stakeholders, "stakeholders", mode="overwrite"), i.registry)
+    outcomes = normalize_batch(store, run, staged, i.seed_docs, number, replayed=True)
+    return quarantined.select("numero", F.col("error_description").alias("first_reason")).join(outcomes, "numero").select(
+        "numero", "first_reason", (F.col("outcome") == "accepted").alias("accepted"), "reason"
     )
-    entities = run.write(nz.build_entities(stakeholders, i.registry, current["entities"])[0], "entities")
-    sites = run.write(nz.build_sites(stakeholders, entities, current["sites"])[0], "sites")
-    verdict = run.write(wh.validate_manifests(staged, entities, sites), "verdict")
-    dims = nz.grown_dimensions(current)
-    m = nz.build_manifests(staged, dims, entities, sites, run.run_ts, verdict=verdict, keep=lambda df: df.checkpoint())
-    m = nz.merge_manifest_run(m, {name: t for name, t in current.items() if name != "quarantine"})
-    m.remaining = current["staging"]
-    written = nz.write_manifest_run(run, m) | {"dims": dims, "entities": entities, "sites": sites}
-    replayed = quarantined.select("numero", F.col("error_description").alias("first_reason")).join(verdict, "numero")
-    return replayed.select("numero", "first_reason", "accepted", "reason"), written
 
 
-def quarantine_replay_job(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_replay_job(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
     """A full refresh, then a second try for the manifests that it quarantined."""
-    i = nz.inputs(spark, root)
-    refresh = Run(spark, "quarantine_replay_job")
-    nz.full_refresh(spark, i, refresh)
-    return replay_quarantine(Run(spark, "quarantine_replay_job"), i, stored_tables(spark, refresh.folder))[0]
+    i, job = nz.inputs(spark, root), "quarantine_replay_job"
+    store = store or Store(spark, Run(spark, job).path("warehouse"))
+    refresh(store, Run(spark, job), i, 1)
+    return replay_quarantine(store, Run(spark, job), i, 2)

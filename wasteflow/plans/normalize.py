@@ -9,14 +9,13 @@ query over the input tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wasteflow.operators import entities as ent
 from wasteflow.operators import warehouse as wh
-from wasteflow.operators.merge import append_missing, upsert
 from wasteflow.plans.context import RUN_TS, Run, ensure_checkpoint_dir
 from wasteflow.sources import responses as rsp
 from wasteflow.sources import seeds as sd
@@ -379,46 +378,14 @@ def write_manifest_run(run: Run, m: ManifestRun) -> dict[str, DataFrame]:
     return run.write_all(out)
 
 
-def merge_manifest_run(m: ManifestRun, current: dict) -> ManifestRun:
-    """This run's outputs merged into the warehouse tables of an earlier run.
-
-    Facts upsert by number (first parties kept), items of re-accepted
-    manifests are replaced, the small dimensions gain only unseen members,
-    history and quarantine are appended.  Labels and the waste catalog
-    already grew from the earlier tables through the dimensions."""
-    accepted_numbers = m.verdict.filter(F.col("accepted")).select("numero")
-    out = dict(vars(m))
-    if "manifests" in current:
-        out["facts"] = wh.upsert_manifests(current["manifests"], m.facts)
-    if "manifest_items" in current:
-        out["item_rows"] = wh.replace_items(current["manifest_items"], accepted_numbers, m.item_rows)
-    for name, attr, keys in (
-        ("roles", "roles", ["cpf_cnpj", "tipo"]),
-        ("vehicles", "vehicles", ["cpf_cnpj", "placa_veiculo"]),
-        ("people", "people", ["cpf_cnpj", "tipo_responsavel", "name_key"]),
-        ("drivers", "drivers", ["cpf_cnpj", "name_key"]),
-    ):
-        if name in current:
-            out[attr] = append_missing(current[name], getattr(m, attr), keys)
-    for name in ("history", "quarantine"):
-        if name in current:
-            out[name] = current[name].unionByName(getattr(m, name))
-    return ManifestRun(**out)
-
-
-def normalize_written(
-    spark: SparkSession, run: Run, i: Inputs, dims: Dimensions, entities, sites, current: dict | None = None
-) -> tuple[ManifestRun, dict]:
-    """Validate once (written), then derive and write the manifest outputs,
-    merged into the `current` warehouse tables when given."""
+def normalize_written(spark: SparkSession, run: Run, i: Inputs, dims: Dimensions, entities, sites) -> tuple[ManifestRun, dict]:
+    """Validate once (written), then derive and write the manifest outputs."""
     staged = wh.eligible_manifests(i.staging)
     verdict = run.write(
         wh.validate_manifests(staged.filter(~F.col("held")).drop("held"), entities, sites), "verdict"
     )
     ensure_checkpoint_dir(spark)
     m = build_manifests(i.staging, dims, entities, sites, run.run_ts, verdict=verdict, keep=lambda df: df.checkpoint())
-    if current:
-        m = merge_manifest_run(m, current)
     written = write_manifest_run(run, m)
     run.write(manifest_metrics(written["outcomes"]), "metrics")
     return m, written
@@ -437,35 +404,20 @@ def manifest_normalize_job(spark: SparkSession, root: str, run: Run | None = Non
     return manifest_summary(written["manifests"], written["manifest_items"])
 
 
-def grown_dimensions(current: dict) -> Dimensions | None:
-    """The dimensions of an earlier run, with the labels and waste codes that its manifests added."""
-    d = current.get("dims")
-    if d is None or "labels" not in current:
-        return d
-    return replace(d, labels=current["labels"], waste=current.get("waste_catalog", d.waste))
-
-
-def full_refresh(spark: SparkSession, i: Inputs, run: Run, current: dict | None = None) -> dict[str, DataFrame]:
-    """Seeds, entities, sites and manifests in order, each seeing the previous
-    outputs; `current` holds the tables of an earlier run to merge into."""
-    current = current or {}
-    cur_dims = grown_dimensions(current)
-    dims = write_dimensions(run, build_dimensions(i.seed_docs, cur_dims))
-    seed_counts = seed_insert_counts(dims, cur_dims)
-    entities, enriched = build_entities(i.stakeholders, i.registry, current.get("entities"))
+def full_refresh(spark: SparkSession, i: Inputs, run: Run) -> dict[str, DataFrame]:
+    """Seeds, entities, sites and manifests in order, each seeing the previous outputs."""
+    dims = write_dimensions(run, build_dimensions(i.seed_docs))
+    entities, enriched = build_entities(i.stakeholders, i.registry)
     enriched = run.write(enriched, "entity_enrichment")
     entities = run.write(entities, "entities")
-    sites, skipped = build_sites(i.stakeholders, entities, current.get("sites"))
+    sites, skipped = build_sites(i.stakeholders, entities)
     sites = run.write(sites, "sites")
-    staging = current.get("staging", i.staging)
-    m, written = normalize_written(
-        spark, run, Inputs(staging, i.stakeholders, i.registry, i.seed_docs), dims, entities, sites, current
-    )
+    _, written = normalize_written(spark, run, i, dims, entities, sites)
     metrics = (
         entity_metrics(enriched, entities)
         .unionByName(site_metrics(sites, skipped))
         .unionByName(manifest_metrics(written["outcomes"]))
-        .unionByName(seed_counts)
+        .unionByName(seed_insert_counts(dims))
     )
     written["run_metrics"] = run.write(metrics, "run_metrics")
     written.update(dims=dims, entities=entities, sites=sites)

@@ -1,13 +1,12 @@
 """Structured Streaming jobs: planning new stakeholders, ingesting landed
 reports and normalising newly staged manifests.
 
-Every job runs the batch operators inside `foreachBatch`.  Each micro-batch
-writes its outputs under `<table>/batch_id=<n>` with overwrite, and reads
-only batches before its own, so a batch replayed after a failure rewrites
-exactly the same rows; the stream checkpoint guarantees each input file is
-taken once.  The current state of a table is a fold over the batch
-folders (a union, or a keyed pick of the latest batch), so there is no
-state store and no table is rewritten whole per batch.
+Every job runs the batch operators inside `foreachBatch`.  What a batch adds
+goes to its own `<table>/batch_id=<n>` folder with overwrite, so a batch
+replayed after a failure rewrites the same rows; the stream checkpoint
+guarantees each input file is taken once.  What earlier batches hold is
+known from keyed stream state or from the warehouse store, of which a batch
+rewrites only the partitions that it touches.
 
 `trigger(availableNow=True)` processes what has landed and stops; the same
 code runs continuously with a processing-time trigger.
@@ -15,9 +14,9 @@ code runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,47 +26,29 @@ from wasteflow.operators.merge import dedupe_by_order
 from wasteflow.plans import ingest as ingest_plan
 from wasteflow.plans import normalize as nz
 from wasteflow.plans.context import Run, ensure_checkpoint_dir
+from wasteflow.plans.store import BATCH, BatchTables, Store, merge_parties, normalize_batch
 from wasteflow.sources import tables as tb
 from wasteflow.sources import workbooks as wb
 
 INSERT = "INSERT"
-# Small warehouse tables that keep the first row of each key over all batches.
-MEMBER_KEYS = {
-    "roles": ["cpf_cnpj", "tipo"],
-    "vehicles": ["cpf_cnpj", "placa_veiculo"],
-    "people": ["cpf_cnpj", "tipo_responsavel", "name_key"],
-    "drivers": ["cpf_cnpj", "name_key"],
+#: State on disk, without space taken ahead of need: a partition's state can be small.
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
-BATCH = "batch_id"
 
 
-class BatchTables:
-    """Tables written one folder per micro-batch under a run folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.folder}/{name}/{BATCH}={batch_id}")
-
-    def write_all(self, tables: dict[str, DataFrame], batch_id: int, workers: int = 4) -> None:
-        """Write a batch's independent tables as concurrent Spark jobs."""
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            for f in [pool.submit(self.write, df, name, batch_id) for name, df in tables.items()]:
-                f.result()
-
-    def read(self, name: str, before: int | None = None) -> DataFrame | None:
-        """Rows of all batches (or of those before `before`), with `batch_id`."""
-        try:
-            df = self.spark.read.parquet(f"{self.folder}/{name}")
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        if before is not None:
-            df = df.filter(F.col(BATCH) < before)
-        return df
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their keyed state in RocksDB."""
+    before = {name: spark.conf.get(name, None) for name in STATE}
+    for name, value in STATE.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def stream_of(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -91,46 +72,49 @@ def _run_available(stream: DataFrame, handler, checkpoint: str) -> None:
 # ------------------------------------------------------ new stakeholders
 
 
-def plan_inserted(events: DataFrame, as_of, origin) -> tuple[DataFrame, DataFrame]:
-    """(planned requests, recorded ranges) of the INSERT events of a batch.
+def first_inserted(changes: DataFrame) -> DataFrame:
+    """(unidade, pair): each site, and each site with a tax id, at its first INSERT event.
 
-    Each inserted (site, tax id) is planned over its full backfill; other
-    events are ignored, so the job's own range updates never retrigger it.
-    Redelivered events plan the same urls again, which the merge ignores."""
-    inserted = (
-        events.filter(F.col("event_name") == INSERT)
-        .select("unidade", "cpf_cnpj")
-        .distinct()
-        .withColumn("data_final", F.lit(None).cast("date"))
-    )
-    planned = cov.expand_requests(cov.plan_windows(inserted, as_of, origin))
+    `pair` is null for the site alone.  Other events are ignored, so the
+    job's own range updates never retrigger it.  On a stream the keys seen
+    are its state, which doesn't expire."""
+    pair = F.struct("cpf_cnpj")
+    keys = F.explode(F.array(F.lit(None).cast("struct<cpf_cnpj:string>"), pair)).alias("pair")
+    return changes.filter(F.col("event_name") == INSERT).select("unidade", keys).dropDuplicates(["unidade", "pair"])
+
+
+def plan_inserted(first: DataFrame, as_of, origin) -> tuple[DataFrame, DataFrame]:
+    """(planned requests, recorded ranges) of newly inserted sites and pairs.
+
+    Requests name the site only, so each site is planned once, over its full backfill."""
+    first = first.withColumn("data_final", F.lit(None).cast("date"))
+    sites = first.filter("pair IS NULL").select("unidade", F.lit(None).cast("string").alias("cpf_cnpj"), "data_final")
+    planned = cov.expand_requests(cov.plan_windows(sites, as_of, origin))
     start, end = cov.uncovered_range(as_of, origin)
-    ranges = inserted.select("unidade", "cpf_cnpj", start.alias("data_inicial"), end.alias("data_final")).filter(
-        F.col("data_inicial") <= F.col("data_final")
-    )
+    ranges = first.filter("pair IS NOT NULL").select(
+        "unidade", "pair.cpf_cnpj", start.alias("data_inicial"), end.alias("data_final")
+    ).filter(F.col("data_inicial") <= F.col("data_final"))
     return planned, ranges
 
 
-def new_stakeholder_stream(spark: SparkSession, root: str, run: Run | None = None) -> DataFrame:
+def new_stakeholder_stream(spark: SparkSession, root: str, run: Run | None = None, max_files: int | None = None) -> DataFrame:
     """Plan the backfill of every stakeholder inserted in the change stream.
 
     Returns the requests table after the stream has caught up: the existing
-    requests plus each batch's new urls as PENDING."""
+    requests plus each batch's new urls as PENDING.  A batch plans only
+    sites that no batch before it had, and reads none of their output."""
     run = run or Run(spark, "new_stakeholder_stream")
     tables = BatchTables(spark, run.folder)
     base = tb.requests(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         planned, ranges = plan_inserted(batch, run.as_of, run.origin)
-        known = base.select("url")
-        earlier = tables.read("added_requests", before=batch_id)
-        if earlier is not None:
-            known = known.unionByName(earlier.select("url"))
-        added = cov.new_requests(planned, known, run.run_ts, "stakeholder_stream")
+        added = cov.new_requests(planned, base.select("url"), run.run_ts, "stakeholder_stream")
         tables.write(added, "added_requests", batch_id)
         tables.write(ranges.withColumn("last_modified_dt", F.lit(run.run_ts).cast("timestamp_ntz")), "coverage", batch_id)
 
-    _run_available(stream_of(spark, root, "stakeholder_changes"), handle, run.path("_checkpoint"))
+    with state_on_disk(spark):
+        _run_available(first_inserted(stream_of(spark, root, "stakeholder_changes", max_files)), handle, run.path("_checkpoint"))
     coverage = tables.read("coverage")
     if coverage is not None:
         run.write(record_coverage(tb.stakeholders(spark, root), coverage), "stakeholders", mode="overwrite")
@@ -215,76 +199,28 @@ def report_stream_ingest(spark: SparkSession, root: str, run: Run | None = None,
 # ------------------------------------------------------ staged manifests
 
 
-def staging_normalize_stream(spark: SparkSession, root: str, run: Run | None = None, max_files: int | None = None) -> DataFrame:
-    """Normalise staged manifests micro-batch by micro-batch.
+def staging_normalize_stream(
+    spark: SparkSession, root: str, run: Run | None = None, max_files: int | None = None, store: Store | None = None
+) -> DataFrame:
+    """Normalise staged manifests micro-batch by micro-batch into a store.
 
-    Dimensions, entities and sites are built first.  Each batch sees the
-    labels and waste codes grown by the batches before it, writes its facts,
-    items, history, quarantine and outcomes, and leaves held rows staged.
-    Returns one row per accepted manifest over all batches; a number seen
-    in several batches keeps its first sites and people and its latest
-    labels and dates."""
+    Entities and sites are stored first.  Each batch adds only the labels and
+    waste codes that are new, appends to history, quarantine and outcomes,
+    and merges its manifests into the stored ones: a number seen in several
+    batches keeps its first sites and people and has its latest labels, dates
+    and items.  Returns one row per stored manifest."""
     run = run or Run(spark, "staging_normalize_stream")
     ensure_checkpoint_dir(spark)
     i = nz.inputs(spark, root)
-    dims = nz.write_dimensions(run, nz.build_dimensions(i.seed_docs))
-    entities, _ = nz.build_entities(i.stakeholders, i.registry)
-    entities = run.write(entities, "entities")
-    sites, _ = nz.build_sites(i.stakeholders, entities)
-    sites = run.write(sites, "sites")
-    tables = BatchTables(spark, run.folder)
-
-    def latest_dimension(name: str, batch_id: int, initial: DataFrame) -> DataFrame:
-        earlier = tables.read(name, before=batch_id)
-        if earlier is None:
-            return initial
-        last = earlier.agg(F.max(BATCH)).first()[0]
-        return earlier.filter(F.col(BATCH) == last).drop(BATCH)
+    store = store or Store(spark, run.path("warehouse"))
+    merge_parties(store, run, i.stakeholders, i.registry)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        d = nz.Dimensions(
-            latest_dimension("labels", batch_id, dims.labels),
-            dims.coded,
-            dims.units,
-            dims.classes,
-            latest_dimension("waste_catalog", batch_id, dims.waste),
-            dims.municipalities,
-            dims.municipality_rejects,
-        )
-        staged = batch.select(*i.staging.columns)
-        m = nz.build_manifests(staged, d, entities, sites, run.run_ts, keep=lambda df: df.checkpoint())
-        outputs = {
-            "manifests": m.facts,
-            "manifest_items": m.item_rows,
-            "labels": m.labels,
-            "waste_catalog": m.waste,
-            "history": m.history,
-            "quarantine": m.quarantine,
-            "held": m.remaining,
-            "outcomes": m.outcomes,
-            "roles": m.roles,
-            "people": m.people,
-            "vehicles": m.vehicles,
-            "drivers": m.drivers,
-        }
-        tables.write_all(outputs, batch_id)
+        normalize_batch(store, run, batch.select(*i.staging.columns), i.seed_docs, batch_id)
 
     _run_available(stream_of(spark, root, "manifest_staging", max_files), handle, run.path("_checkpoint"))
-    facts = tables.read("manifests")
-    items = tables.read("manifest_items")
-    if facts is None:
+    manifests = store.table("manifests")
+    if manifests is None:
         schema = "numero_mtr string, situacao string, tratamento string, data_emissao date, item_count int"
         return spark.createDataFrame([], schema)
-    for name, keys in MEMBER_KEYS.items():
-        members = dedupe_by_order(tables.read(name), keys, [BATCH], keep="first").drop(BATCH)
-        run.write(members, f"all_{name}", mode="overwrite")
-    last = dedupe_by_order(facts, ["numero_mtr"], [BATCH], keep="last")
-    folded = last.select("numero_mtr", "situacao", "tratamento", "data_emissao", BATCH)
-    counts = (
-        items.join(last.select("numero_mtr", BATCH), ["numero_mtr", BATCH], "left_semi")
-        .groupBy("numero_mtr")
-        .agg(F.count(F.lit(1)).cast("int").alias("item_count"))
-    )
-    return folded.join(counts, "numero_mtr", "left").select(
-        "numero_mtr", "situacao", "tratamento", "data_emissao", F.coalesce("item_count", F.lit(0)).alias("item_count")
-    )
+    return manifests.select("numero_mtr", "situacao", "tratamento", "data_emissao", F.size("items").alias("item_count"))
