@@ -15,13 +15,8 @@ from pyspark.sql import functions as F
 
 from wasteflow.operators.merge import dedupe_by_order
 from wasteflow.sources.tables import stream_path
-from wasteflow.streaming.jobs import BATCH, BatchTables
+from wasteflow.streaming.jobs import BATCH, BatchTables, state_on_disk
 
-#: State on disk, without space taken ahead of need: a partition's state can be small.
-STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
 #: A digest with over one in so many rows is spread over several tasks, so fewer digests than this are.
 SHARE = 10_000
 
@@ -48,19 +43,13 @@ def remember(spark: SparkSession, root: str, folder: str, digest: Callable[[Colu
     schema = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet").select("doc_id", "text").schema
     rows = located(spark.readStream.schema(schema).parquet(stream_path(root, table)), digest)
     groups = rows.groupBy("digest").agg(F.max(F.struct("doc_id", "place")).alias("keeper"), F.count("*").alias("size"))
-    before = {name: spark.conf.get(name, None) for name in STATE}
-    for name, value in STATE.items():
-        spark.conf.set(name, value)
-    try:
+    with state_on_disk(spark):
         query = (
             groups.writeStream.outputMode("update").trigger(availableNow=True)
             .option("checkpointLocation", f"{folder}/_checkpoint")
             .foreachBatch(lambda batch, n: seen.write(batch, "digests", n)).start()
         )
         query.awaitTermination()
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     found = seen.read("digests")
     if found is None:  # no file yet
         found = spark.createDataFrame([], groups.schema).withColumn(BATCH, F.lit(0))
