@@ -162,6 +162,22 @@ def test_language_of_held_out_documents(spark, sf001):
     assert {(r["lang_pred"], r["score"]) for r in odd.values()} == {("und", 0.0)}
 
 
+def test_languages_with_thousands_of_letters_are_told_apart(spark):
+    rng = random.Random(13)
+    # Made-up languages of 3000 signs each, of which texts in one language share phrases.
+    phrases = {lang: ["".join(chr(rng.randrange(first, first + 3000)) for _ in range(4)) for _ in range(1500)] for lang, first in (("aa", 0x4E00), ("bb", 0x6000), ("cc", 0x4E00))}
+    write = lambda lang: "".join(rng.choices(phrases[lang], k=200))
+    known = spark.createDataFrame([(i, write(lang), lang) for i, lang in enumerate(list(phrases) * 40)], "doc_id long, text string, lang string")
+    asked = list(phrases) * 10
+    got = rows_by_id(language.languages(table(spark, [write(lang) for lang in asked]), language.samples(known)))
+    assert [got[i]["lang_pred"] for i in range(len(asked))] == asked and min(r["score"] for r in got.values()) > 0
+
+
+def test_a_long_text_takes_no_others_share():
+    assert language.equal_shares([10, 50_000, 400, 7_000, 0], 1_000) == [10, 330, 330, 330, 0]
+    assert language.equal_shares([5, 6], 100) == [5, 6] and language.equal_shares([], 100) == []
+
+
 def test_suffix_automaton_counts_longest_phrases():
     rng = random.Random(5)
     for _ in range(30):
@@ -225,7 +241,7 @@ def test_token_ids_equal_the_tokenizer_library(spark, sf0001):
 def test_benchmark_items_are_found_by_containment(spark, block_chars):
     rng = random.Random(9)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
-    items = [[word() for _ in range(rng.randrange(3, 60))] for _ in range(30)]
+    items = [[word() for _ in range(rng.randrange(2, 60))] for _ in range(28)] + [[word()], [word(), word(), word()]]
     texts = []
     for _ in range(80):
         words = [word() for _ in range(300)]
@@ -234,9 +250,10 @@ def test_benchmark_items_are_found_by_containment(spark, block_chars):
             passage[rng.randrange(len(passage))] = word()
         words[50:50] = passage
         texts.append(" ".join(words))
-    shingles = lambda words: set(zip(*(words[i:] for i in range(5))))
+    shingles = lambda words, item: set(zip(*(words[i:] for i in range(min(5, len(item))))))
     expected = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items)
-                if shingles(item) and len(shingles(item) & shingles(t.split())) >= 0.8 * len(shingles(item))}
+                if len(shingles(item, item) & shingles(t.split(), item)) >= 0.8 * len(shingles(item, item))}
+    assert any(len(items[i]) < 5 for _, i in expected)
     asked = spark.createDataFrame([(i, " ".join(w).title() + ".") for i, w in enumerate(items)] + [(99, None)], "item_id long, text string")
     got = decontamination.benchmark_matches(table(spark, texts + [None]), asked, block_chars=block_chars)
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == expected and len(expected) > 20
@@ -253,6 +270,7 @@ def test_severity_of_held_out_documents(spark):
         rng.shuffle(words)
         texts.append(" ".join(words))
         toxic.append(bad)
+    texts[0] = "w1 " * 30_000 + texts[0]  # a word is learnt wherever it stands in a text
     docs = table(spark, texts)
     model = toxicity.train(docs.where("doc_id < 400"), spark.createDataFrame([(i, int(b > 0)) for i, b in enumerate(toxic)], "doc_id long, toxic int"))
     got = rows_by_id(toxicity.severities(docs.where("doc_id >= 400"), model))
@@ -261,6 +279,42 @@ def test_severity_of_held_out_documents(spark):
     assert mean(0) < mean(1) < mean(4) < mean(9) and list(model.thresholds) == sorted(model.thresholds)
 
 
+def test_toxic_roots_are_found_in_new_words(spark):
+    # Made-up insults with endings that no labelled text has.
+    rng = random.Random(14)
+    text = lambda ending: " ".join(rng.choices([f"w{i}" for i in range(300)], k=80) + ([f"grumbo{ending}"] * 3 if ending else []))
+    known = table(spark, [text(rng.choice("abcdef") if i % 2 else "") for i in range(200)])
+    model = toxicity.train(known, known.selectExpr("doc_id", "int(doc_id % 2) AS toxic"))
+    assert model.severity(text("xyz")) > 0.5 > model.severity(text(""))
+
+
+def test_surrogates_settle_where_real_entities_fill_their_format(spark):
+    # All addresses of the form x@y.co, made up here.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    real = [f"{a}@{b}.co" for a in letters for b in letters]
+    got = rows_by_id(surrogates.pseudonymized(table(spark, [" ".join(real), real[0]]), "k"))
+    made = got[0]["text"].split(" ")
+    assert len(set(made)) == len(real) and not set(made) & set(real) and got[1]["text"] == made[0]
+    assert all(re.fullmatch(r"[a-z0-9]+@[a-z]\.co", m) for m in made)
+
+
+def test_license_notices_need_their_words_together(spark):
+    license_text = " ".join(f"clause{i} of the license" for i in range(300))
+    notice = "subject to the terms of the mozilla public license"
+    spread = " ".join(f"{a} {b} x y" for a, b in zip(notice.split(), notice.split()[1:]))
+    reverse = "public license mozilla public the mozilla of the terms of the terms to the subject to"
+    texts = [notice, notice.replace("terms", "new terms"), spread, reverse, "Preface. " + license_text.replace("clause7 ", "clause7 bis "), license_text[:2000]]
+    spans = licenses.license_spans(table(spark, texts), {}, {notice: "mpl", license_text: "whole"})
+    assert sorted((r["doc_id"], r["label"]) for r in spans.collect()) == [(0, "mpl"), (1, "mpl"), (4, "whole")]
+
+
+def test_line_runs_are_cut_again_in_their_own_output(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    once = line_runs.without_repeats(table(spark, [f"a\n{passage}", f"b\n{passage}"]))
+    twice = line_runs.without_repeats(once)
+    assert twice.columns == once.columns and {r["text"] for r in twice.collect()} == {f"a\n{passage}", "b"}
+
+
 OPERATORS = {
     "piece_counts": lambda s, d: token_counts.token_counts(d, ("▁a", "b")),
     "near_duplicates": lambda s, d: simhash.near_duplicates(d),

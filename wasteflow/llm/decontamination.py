@@ -31,15 +31,12 @@ class ContainmentIndex:
     than the shingles a match may lack at the partition's largest size, so a
     text that contains enough of an item always holds a hash of its sketch."""
 
-    def __init__(self, items: list[tuple[int, str | None]], width: int, threshold: float):
+    def __init__(self, items: list[tuple[int, list[bytes]]], width: int, threshold: float):
         self.width, self.threshold = width, threshold
         self.items = []
         self.sketched = defaultdict(list)
-        for name, text in items:
-            words = plain_words(text)
+        for name, words in items:
             shingles = set(zip(*(words[i:] for i in range(width))))
-            if not shingles:
-                continue
             largest = 1 << (len(shingles) - 1).bit_length()
             length = int((1 - threshold) * largest + 1e-9) + 1
             for h in np.unique(shingle_hashes(words, width))[:length].tolist():
@@ -50,9 +47,8 @@ class ContainmentIndex:
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.keys & self.mask] = True
 
-    def search(self, text: str | None) -> list[tuple[int, float]]:
+    def search(self, words: list[bytes]) -> list[tuple[int, float]]:
         """(item, share of its shingles in the text) for each item found."""
-        words = plain_words(text)
         hashes = shingle_hashes(words, self.width)
         hashes = np.intersect1d(hashes[self.maybe[hashes & self.mask]], self.keys)
         if not len(hashes):
@@ -63,6 +59,16 @@ class ContainmentIndex:
         return [(name, share) for name, share in shares if share >= self.threshold]
 
 
+def indexes(items: list[tuple[int, str | None]], width: int, threshold: float) -> list[ContainmentIndex]:
+    """An index of the items of `width` words or more, and one for each smaller
+    length, where an item's words are its one shingle."""
+    by_width = defaultdict(list)
+    for name, text in items:
+        if words := plain_words(text):
+            by_width[min(width, len(words))].append((name, words))
+    return [ContainmentIndex(some, w, threshold) for w, some in by_width.items()]
+
+
 def benchmark_matches(
     docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8, block_chars: int = 8_000_000
 ) -> DataFrame:
@@ -71,8 +77,9 @@ def benchmark_matches(
     containment is the share of the item's distinct `width`-word shingles
     that occur in the document, at least `threshold`.  The items go to the
     tasks in blocks of about `block_chars` characters, so neither driver nor
-    tasks hold more of them at once.  Null texts, and items of fewer than
-    `width` words, match nothing; repeated rows repeat their matches."""
+    tasks hold more of them at once.  An item of fewer than `width` words is
+    one shingle: all its words must follow each other in the document.  Texts
+    and items without words match nothing; repeated rows repeat their matches."""
     items = items.select("item_id", "text")
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars + 1
     found = None
@@ -81,10 +88,10 @@ def benchmark_matches(
         asked = [(r["item_id"], r["text"]) for r in rows]
 
         def start(asked=asked):
-            index = ContainmentIndex(asked, width, threshold)
+            built = indexes(asked, width, threshold)
 
             def compute(texts):
-                hits = [index.search(t) for t in texts]
+                hits = [[hit for index in built for hit in index.search(words)] for words in map(plain_words, texts)]
                 return [[name for name, _ in h] for h in hits], [[share for _, share in h] for h in hits]
 
             return compute

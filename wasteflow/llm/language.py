@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wasteflow.llm.corpus import per_text
@@ -16,6 +16,8 @@ UNKNOWN = "und"
 STRETCH = 256
 #: Symbol codes: after the end of a text, white space and punctuation, letters that no sample holds.
 PAD, GAP, RARE = 0, 1, 2
+#: The most common letters have a symbol each.  Any other one is two symbols: one of LEADS, then any.
+SINGLE, LEADS = 180, 60
 
 
 def automaton(codes: list[int], symbols: int) -> np.ndarray:
@@ -59,8 +61,13 @@ class CrossParser:
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         letters = Counter(ch for _, text in samples for ch in text.lower() if ch.isalpha())
-        self.known = {ch: i for i, (ch, _) in enumerate(letters.most_common(250), start=RARE + 1)}
-        self.codes = np.full(0x110000, GAP, np.uint8)
+        ranked = [ch for ch, _ in letters.most_common()]
+        symbols = RARE + 1 + min(SINGLE, len(ranked))
+        self.known = {ch: i for i, ch in enumerate(ranked[:SINGLE], start=RARE + 1)}
+        pairs = [(lead << 8) + then for lead in range(symbols, symbols + LEADS) for then in range(RARE + 1, symbols)]
+        self.known |= dict(zip(ranked[SINGLE:], pairs))
+        self.symbols = symbols + (LEADS if len(ranked) > SINGLE else 0)
+        self.codes = np.full(0x110000, GAP, np.uint16)
         self.coded = np.zeros(0x110000, bool)
         self.coded[:128] = True
         self.codes[[c for c in range(128) if chr(c).isalpha()]] = RARE
@@ -69,17 +76,21 @@ class CrossParser:
                 if len(form) == 1:
                     self.codes[ord(form)], self.coded[ord(form)] = code, True
         self.languages = [lang for lang, _ in samples]
-        self.tables = [automaton(self.read(text).tolist(), len(self.known) + RARE + 1).ravel() for _, text in samples]
-        self.symbols = len(self.known) + RARE + 1
+        self.tables = [automaton(self.read(text).tolist(), self.symbols).ravel() for _, text in samples]
 
     def read(self, text: str) -> np.ndarray:
-        """Symbol code of each character; a row of gaps counts as one."""
+        """Symbols of the characters; a row of gaps counts as one."""
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         for point in np.unique(points[~self.coded[points]]).tolist():
             self.coded[point] = True
             self.codes[point] = RARE if chr(point).isalpha() else GAP
         codes = self.codes[points]
-        return codes[np.concatenate([codes[:1] > 0, (codes[1:] != GAP) | (codes[:-1] != GAP)])]
+        codes = codes[np.concatenate([codes[:1] > 0, (codes[1:] != GAP) | (codes[:-1] != GAP)])]
+        lead = codes >> 8
+        if not lead.any():
+            return codes.astype(np.uint8)
+        both = np.stack([lead, codes & 0xFF], axis=1).ravel()
+        return both[both != PAD].astype(np.uint8)
 
     def phrases(self, stretches: np.ndarray, table: np.ndarray) -> np.ndarray:
         """Number of phrases in each row of codes."""
@@ -120,18 +131,26 @@ def parser_of(known: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(known)
 
 
+def equal_shares(lengths: list[int], total: int) -> list[int]:
+    """How much of each text to take for `total` characters: the same of all, or all of a shorter one."""
+    taken = [0] * len(lengths)
+    for done, i in enumerate(sorted(range(len(lengths)), key=lengths.__getitem__)):
+        taken[i] = min(lengths[i], (total - sum(taken)) // (len(lengths) - done))
+    return taken
+
+
 def samples(labelled: DataFrame, chars: int = 30_000, texts: int = 50) -> tuple[tuple[str, str], ...]:
-    """Up to `chars` characters of text for each language, from the `texts`
-    documents of the smallest hashes of doc_id; (lang, text) in order of lang."""
+    """Up to `chars` characters of text for each language, in equal shares from
+    the `texts` documents of the smallest hashes of doc_id; (lang, text) in order of lang."""
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
-    found = []
-    for lang in sorted(r["lang"] for r in labelled.select("lang").distinct().collect()):
-        chosen = labelled.where(F.col("lang") == lang).orderBy(F.xxhash64("doc_id"), "doc_id")
-        ids = chosen.select("doc_id").limit(texts)
-        rows = labelled.where(F.col("lang") == lang).join(F.broadcast(ids), "doc_id").select("doc_id", F.left("text", F.lit(chars)).alias("text"))
-        whole = " ".join(r["text"] for r in sorted(rows.collect(), key=lambda r: (r["doc_id"], r["text"])))
-        found.append((lang, whole[:chars]))
-    return tuple(found)
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # Each task passes on its first rows of a language only; the ids are `texts` for each language.
+    ids = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts).select("doc_id", "lang").distinct()
+    rows = labelled.join(F.broadcast(ids), ["doc_id", "lang"]).select("lang", "doc_id", F.left("text", F.lit(chars)).alias("text"))
+    chosen = defaultdict(list)
+    for lang, _, text in sorted(tuple(r) for r in rows.collect()):
+        chosen[lang].append(text)
+    return tuple((lang, " ".join(t[:n] for t, n in zip(found, equal_shares([len(t) for t in found], chars)))) for lang, found in chosen.items())
 
 
 def languages(docs: DataFrame, known: tuple[tuple[str, str], ...]) -> DataFrame:

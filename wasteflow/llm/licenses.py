@@ -40,8 +40,8 @@ def template_pairs(spark: SparkSession, phrases: dict[str, str], notices: dict[s
     for exact, texts in ((True, phrases), (False, notices)):
         for text, label in texts.items():
             words = text.split()
-            if not 2 <= len(words) <= 64:
-                raise ValueError(f"a template has 2 to 64 words: {text!r}")
+            if len(words) < 2:
+                raise ValueError(f"a template has two words or more: {text!r}")
             rows += [(text, label, exact, len(words) - 1, at, a, b) for at, (a, b) in enumerate(zip(words, words[1:]))]
     table = spark.createDataFrame(rows, "template string, label string, exact boolean, pairs int, at int, a string, b string")
     return table.withColumn("pair", F.xxhash64("a", "b"))
@@ -61,10 +61,11 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
 
     All pairs of neighbouring words are joined, by hash, to the templates'
     pairs.  Each match votes for the diagonal on which the template would
-    start.  Diagonals of a notice that lie up to `drift` words apart are
-    merged, so some words may be added or missing.  `share` is the part of
-    the template's pairs found, 1 for a phrase and at least `likeness` for a
-    notice; the words themselves are compared before they vote."""
+    start.  Diagonals of a notice that lie within `drift` words are merged,
+    so some words may be added or missing, but a span is no longer than its
+    template and `drift`.  `share` is the part of the template's pairs found,
+    1 for a phrase and at least `likeness` for a notice; the words themselves
+    are compared before they vote.  Of spans that overlap, the best one counts."""
     text = F.col("text")
     pairs = F.transform(
         F.array(text_words(text)),  # holds the words once, instead of splitting the text for each pair
@@ -73,22 +74,25 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     # A text that begins with a break has an empty word first, which doesn't count.
     skipped = F.coalesce(text.rlike(r"\A[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]").cast("int"), F.lit(0)).alias("skipped")
     placed = docs.select("doc_id", F.xxhash64("text").alias("version"), skipped, F.posexplode(pairs).alias("place", "found"))
-    # The templates are a fixed list of a few hundred pairs.
+    # The templates are a given list, of a few thousand pairs at most where it holds whole licenses.
     known = F.broadcast(template_pairs(docs.sparkSession, phrases, notices))
     spot = ["doc_id", "version", "template", "label", "exact", "pairs"]
     diagonals = (
         placed.join(known, (F.col("found.pair") == known["pair"]) & (F.col("found.a") == known["a"]) & (F.col("found.b") == known["b"]))
         .groupBy(*spot, (F.col("place") - F.col("skipped") - F.col("at")).alias("start"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("voted"))
+        .agg(F.collect_set("at").alias("voted"))
     )
     order = Window.partitionBy(*spot).orderBy("start")
+    near = order.rangeBetween(0, drift)
+    merged = F.when(F.col("exact"), F.col("voted")).otherwise(F.array_distinct(F.flatten(F.collect_list("voted").over(near))))
+    spans = diagonals.withColumn("share", F.size(merged) / F.col("pairs")).where(
+        F.when(F.col("exact"), F.col("share") == 1).otherwise(F.col("share") >= likeness)
+    )
     apart = F.col("exact") | (F.col("start") - F.lag("start", 1, -(1 << 30)).over(order) > drift)
     return (
-        diagonals.withColumn("span", F.sum(apart.cast("int")).over(order))
-        .groupBy(*spot, "span").agg(F.min("start").alias("first"), F.bit_or("voted").alias("voted"))
-        .withColumn("share", F.bit_count("voted") / F.col("pairs"))
-        .where(F.when(F.col("exact"), F.col("share") == 1).otherwise(F.col("share") >= likeness))
-        .select("doc_id", "version", "label", "exact", F.greatest("first", F.lit(0)).cast("long").alias("first"), "share")
+        spans.withColumn("span", F.sum(apart.cast("int")).over(order))
+        .groupBy(*spot, "span").agg(F.max(F.struct("share", "start")).alias("best"))
+        .select("doc_id", "version", "label", "exact", F.greatest("best.start", F.lit(0)).cast("long").alias("first"), "best.share")
     )
 
 

@@ -102,6 +102,7 @@ def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
         interval = ["more", "head", "tail"]
         original = named.groupBy(*interval).agg(F.min(F.struct(*DOC, "first")).alias("original"), F.count("*").alias("n")).where("n > 1")
         copies = named.join(original, interval).where(~F.struct(*DOC, "first").eqNullSafe(F.col("original"))).select(*DOC, "first", "last")
+        copies = copies.checkpoint()  # else the plan of all levels together takes a large part of the driver's memory
         found = copies if found is None else found.union(copies)
     if found is None:
         found = runs.select(*DOC, "first", "last").where("false")
@@ -115,7 +116,8 @@ def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """All columns of the documents, with later copies of repeated line runs cut
-    out of `text`, and `removed_runs` (null where nothing was cut).
+    out of `text`, and `removed_runs` (null where nothing was cut), which
+    takes the place of an earlier column of that name.
 
     The first copy of a run stays, whether the copies are in one document or
     several.  Null texts stay null.  Repeated rows (same doc_id and text)
@@ -123,6 +125,7 @@ def without_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     copies = later_copies(docs, min_words).select(
         F.col("doc_id").alias("copy_id"), F.col("version").alias("copy_version"), F.col("runs").alias("removed_runs")
     )
+    docs = docs.drop("removed_runs")
     joined = docs.join(
         copies, docs["doc_id"].eqNullSafe(copies["copy_id"]) & (F.xxhash64(docs["text"]) == copies["copy_version"]), "left"
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,11 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonymized_texts(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with personal data replaced by surrogates."""
-    secret = spark.conf.get("wasteflow.surrogate.secret", "development")
+    """Every document with personal data replaced by surrogates.
+
+    Without the setting `wasteflow.surrogate.secret` the surrogates come from
+    a random secret, and can't be matched with those of another run."""
+    secret = spark.conf.get("wasteflow.surrogate.secret", None) or secrets.token_hex(32)
     return surrogates.pseudonymized(scan(spark, root, "documents"), secret)
 
 

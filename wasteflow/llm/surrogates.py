@@ -47,6 +47,10 @@ SYLLABLES = {
 ENDINGS = {"latin": {"m": "n", "f": "lia", "n": "rd"}, "cyrillic": {"m": "н", "f": "лия", "n": "ко"}}
 
 
+#: Draws of the same length for an entity, before they get longer.
+PATIENCE = 8
+
+
 def entities(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
 
@@ -101,14 +105,19 @@ def surrogate(key: Column, attempt: Column, secret: str) -> Column:
     ending = pick(lambda s: reduce(lambda made, g: made.when(gender == g, ENDINGS[s][g]), "mfn", F.when(F.lit(False), "")))
     # Names get longer with each attempt, so there are always enough of them.
     name = F.concat(F.array_join(F.transform(F.sequence(F.lit(0), attempt + 2), lambda i: F.get(syllables, draw(i) % 16)), ""), ending)
-    return F.when(kind == "person", name).when(kind == "ip", octets).otherwise(F.array_join(F.transform(letters, like), ""))
+    drawn = F.when(kind == "person", name).when(kind == "ip", octets).otherwise(F.array_join(F.transform(letters, like), ""))
+    # Where the draws of a format are mostly taken, others get longer too: by digits, which any format can end or begin with.
+    more = F.substr(F.regexp_replace(stream, r"\D", ""), F.lit(1), F.greatest(attempt - PATIENCE, F.lit(0)))
+    return F.when(kind == "person", drawn).when(kind == "mail", F.concat(more, drawn)).otherwise(F.concat(drawn, more))
 
 
 def surrogates(found: DataFrame, secret: str) -> DataFrame:
     """(key, content) for the distinct entity keys: no two keys of a kind share
     their content, and none has the content of a real entity.
 
-    A key whose draw is taken draws again, until every one is settled."""
+    A key whose draw is taken draws again, until every one is settled.  Draws
+    get longer in the end, so this ends even where the real entities take up
+    all of a format."""
     group = F.regexp_replace("key", r"[^:]*\z", "")
     given = found.select("key").distinct().withColumn("attempt", F.lit(0)).checkpoint()
     while True:
@@ -133,6 +142,9 @@ def render(value: Column, contents: Column) -> Column:
     cased = F.array_join(F.transform(letters, lambda c, i: F.when(c.rlike("[A-Z]"), F.upper(F.substr(made, i + 1, F.lit(1)))).otherwise(F.substr(made, i + 1, F.lit(1)))), "")
     names = F.array_join(F.transform(keys(value), lambda k: F.initcap(F.element_at(contents, k))), " ")
     title = F.regexp_extract(value, rf"\A{TITLE}", 0)
+    rest = lambda length: F.substr(made, length + 1, F.length(made))  # of a draw that is longer than the original
+    number = F.concat(number, rest(digits(F.length(value)) - 1))
+    cased = F.concat(cased, rest(F.length(value)))
     return (
         F.when(kind == "person", F.concat(title, names)).when(kind == "number", number)
         # A token's digits can become letters, which are capitals where all of its letters are.
