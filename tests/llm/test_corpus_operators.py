@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
 import re
@@ -206,19 +205,21 @@ def test_winnowing_selects_rightmost_minimum_of_each_window():
         assert dict(zip(places.tolist(), found.tolist())) == {j: hashes[j] for j in picked}
 
 
-@pytest.mark.parametrize("parts", [1, 7])
-def test_texts_are_edited_with_the_next_document(spark, parts):
+def test_fingerprints_tell_where_texts_share_a_passage(spark):
     rng = random.Random(7)
-    texts = {i: "".join(rng.choice("abcdé𝄞") for _ in range(rng.randrange(0, 90))) for i in rng.sample(range(1000), 60)}
-    texts[2000] = texts[2001] = "same text " * 9
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    got, order = rows_by_id(winnowing.edit_fingerprints(docs, parts=parts)), sorted(texts, reverse=True)
-    assert len(got) == len(texts)
-    for a, b in zip(order, order[1:] + order[:1]):
-        cut = len(texts[a]) // 3
-        changed = texts[a][: len(texts[a]) - cut] + texts[b][:cut]
-        assert (got[a]["n_chars"], got[a]["edited_sha256"]) == (len(texts[a]), hashlib.sha256(changed.encode()).hexdigest())
-    assert got[2001]["near_next"] == 1.0 and got[2001]["fingerprint"] == got[2000]["fingerprint"]
+    write = lambda n: "".join(rng.choice("abcdé𝄞 ") for _ in range(n))
+    passage = write(55)
+    texts = [write(100) + passage + write(30), write(7) + passage, write(200), None, "", "ab"]
+    got = rows_by_id(winnowing.fingerprints(table(spark, texts)))
+    at = [dict(zip(got[i]["hashes"], got[i]["positions"])) for i in range(6)]
+    assert {at[0][h] - at[1][h] for h in at[0].keys() & at[1].keys()} == {93}
+    assert not at[0].keys() & at[2].keys() and [len(x) for x in at[3:]] == [0, 0, 1]
+    pairs = spark.createDataFrame([(1, texts[0], texts[0], texts[1]), (2, None, "", "ab")], "n int, a string, b string, c string")
+    found = {r["n"]: r for r in winnowing.compared(pairs, ["a", "b", "c"]).collect()}
+    assert found[1]["a_fingerprint"] == found[1]["b_fingerprint"] != found[1]["c_fingerprint"]
+    shared = len(at[0].keys() & at[1].keys())
+    assert (found[1]["b_likeness"], found[1]["c_likeness"]) == (1.0, shared / (len(at[0]) + len(at[1]) - shared))
+    assert (found[2]["b_likeness"], found[2]["c_likeness"]) == (1.0, 0.0)
 
 
 def test_token_ids_equal_the_tokenizer_library(spark, sf0001):
@@ -322,7 +323,7 @@ OPERATORS = {
     "line_runs": lambda s, d: line_runs.without_repeats(d),
     "languages": lambda s, d: language.languages(d, language.samples(d)),
     "licenses": lambda s, d: licenses.licenses(d),
-    "edits": lambda s, d: winnowing.edit_fingerprints(d),
+    "fingerprints": lambda s, d: winnowing.fingerprints(d),
     "tokens": lambda s, d: bpe.encoded(d, bpe.read_definition()),
     "leaks": lambda s, d: decontamination.decontaminate(d, d.selectExpr("doc_id AS item_id", "text").limit(0)),
     "toxicity": lambda s, d: toxicity.severities(d, toxicity.train(d, d.selectExpr("doc_id", "1 AS toxic"))),
@@ -336,6 +337,5 @@ def test_odd_rows_get_one_result_each(spark, name):
     rows = [(t, i, lang, "v", 1, 2, "f", None, 3, 4) for t, i, lang in [
         (None, 1, None), ("", 2, "en"), ("\n\n \n", 3, "en"), (words, 4, "en"), (words, 4, "en"), (words, 5, None), ("x" * 300_000, 6, "de"), ("a@b.example.com", None, "en")]]
     got = OPERATORS[name](spark, spark.createDataFrame(rows, clash)).collect()
-    expected = [r[1] for r in rows if name != "edits" or r[1] is not None]
-    assert sorted(str(r["doc_id"]) for r in got) == sorted(map(str, expected))
+    assert sorted(str(r["doc_id"]) for r in got) == sorted(str(r[1]) for r in rows)
     assert OPERATORS[name](spark, spark.createDataFrame([], clash)).count() == 0

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wasteflow.llm import (
-    bpe, decontamination, exact_copies, language, lexical_search, licenses, line_runs, simhash, surrogates, token_counts, toxicity, winnowing,
+    bpe, decontamination, exact_copies, language, lexical_search, licenses, line_runs, simhash, surrogates, token_counts, toxicity,
 )
 from wasteflow.llm.corpus import scan
 from wasteflow.plans.context import Run, ensure_checkpoint_dir
@@ -51,11 +51,6 @@ def license_labels(spark: SparkSession, root: str) -> DataFrame:
     return licenses.licenses(scan(spark, root, "documents"))
 
 
-def edit_likeness(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprint of every document, and how it withstands an edit of a third of the text."""
-    return winnowing.edit_fingerprints(scan(spark, root, "documents"))
-
-
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Number of tokens of every document, with hashes of its token ids and of the decoded text."""
     coded = bpe.encoded(scan(spark, root, "documents"), bpe.read_definition())

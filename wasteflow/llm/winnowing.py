@@ -1,4 +1,4 @@
-"""Document fingerprints by winnowing, and their likeness after edits."""
+"""Document fingerprints by winnowing, and the likeness of texts by them."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from wasteflow.llm.corpus import per_text
 
 #: Odd multiplier of the rolling hash.
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -60,68 +61,40 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return shared / (len(a) + len(b) - shared) if len(a) + len(b) else 1.0
 
 
-def edited(text: str, following: str) -> str:
-    """The text with its last third replaced by as much of the beginning of another."""
-    cut = len(text) // 3
-    return text[: len(text) - cut] + following[:cut]
-
-
-def with_next(docs: DataFrame, parts: int) -> DataFrame:
-    """Documents in ranges of doc_id, each range sorted downwards and followed
-    by the first document of the next range (`own` false), round to the first.
-
-    One shuffle by range puts neighbours side by side; only the ranges'
-    bounds and their first ids go through the driver."""
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    cuts = docs.stat.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
-    cuts = sorted({int(c) for c in cuts}, reverse=True)
-    part = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c >= F.col("doc_id"))) if cuts else F.lit(0)
-    placed = docs.withColumn("part", part.cast("int"))
-    firsts = dict(placed.groupBy("part").agg(F.max("doc_id")).collect())
-    order = sorted(firsts)
-    before = {firsts[p]: order[i - 1] for i, p in enumerate(order)}
-    # A range's first document also ends the range before it; the very first one ends the last.
-    copies = placed.where(F.col("doc_id").isin(list(before))).withColumn(
-        "part", F.create_map(*[F.lit(x) for pair in before.items() for x in pair])[F.col("doc_id")]
-    ) if before else placed.limit(0)
-    both = placed.withColumn("own", F.lit(True)).union(copies.withColumn("own", F.lit(False)))
-    return both.repartition(len(order) or 1, "part").sortWithinPartitions("part", F.desc("own"), F.desc("doc_id"))
-
-
-def edit_fingerprints(docs: DataFrame, k: int = 24, window: int = 32, parts: int | None = None) -> DataFrame:
-    """Fingerprint of each document, and of its text edited with the next document's.
-
-    The next document has the next smaller doc_id; the first follows the
-    last.  Null counts as an empty text.  Rows without doc_id have no place
-    in that order and are left out; of repeated doc_ids each is followed by
-    the next row.  A document alone is followed by itself.  `parts` is the number of ranges, by
-    default that of shuffle partitions."""
-    parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = with_next(docs.where("doc_id IS NOT NULL"), parts)
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-
-    def rows(batches):
-        held = None
-        for batch in batches:
-            for doc_id, text, part, own in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                grams = winnow(text, k, window)[0]
-                if held and held[2] == part:
-                    yield held, text, grams
-                held = (doc_id, text, part, grams) if own else None
+def fingerprints(docs: DataFrame, k: int = 24, window: int = 32) -> DataFrame:
+    """doc_id, and the hashes and positions (in characters, from 0) that
+    winnowing selects from each text, in text order.
+
+    Equal passages of k + window - 1 characters share a hash, so a join on
+    hashes finds them and the positions tell where.  Null counts as an empty
+    text, which has none; repeated rows give repeated results."""
+
+    def compute(texts):
+        found = [winnow(t or "", k, window) for t in texts]
+        return [h.astype(np.int64) for h, _ in found], [p for _, p in found]
+
+    return per_text(docs, lambda: compute, {"hashes": "array<long>", "positions": "array<long>"})
+
+
+def compared(rows: DataFrame, texts: list[str], k: int = 24, window: int = 32) -> DataFrame:
+    """Several texts of each row by their fingerprints.
+
+    Each column of `texts` gives a column `<name>_fingerprint`, one hex string
+    of its selected hashes, and all but the first `<name>_likeness`, the part
+    of those hashes that it shares with the first text.  Null counts as an
+    empty text.  The other columns stay."""
+    kept = [f for f in rows.schema if f.name not in texts]
+    made = [f"{name}_fingerprint" for name in texts] + [f"{name}_likeness" for name in texts[1:]]
 
     def run(batches):
-        ready = []
-        for (doc_id, text, _, grams), following, next_grams in rows(batches):
-            changed = edited(text, following)
-            changed_grams = winnow(changed, k, window)[0]
-            ready.append((doc_id, len(text), hashlib.sha256(changed.encode()).hexdigest(), digest(grams), digest(changed_grams),
-                          likeness(grams, changed_grams), likeness(grams, next_grams)))
-            if len(ready) == 1000:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*ready)], names)
-                ready = []
-        if ready:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*ready)], names)
-
-    return ordered.select("doc_id", "text", "part", "own").withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
-        run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    )
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                grams = [[winnow(t or "", k, window)[0] for t in part.column(name).to_pylist()] for name in texts]
+                found = [[digest(g) for g in column] for column in grams]
+                found += [[likeness(a, b) for a, b in zip(grams[0], column)] for column in grams[1:]]
+                yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), *map(pa.array, found)], [*(f.name for f in kept), *made])
+
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
+    columns += [f"{name} {'string' if name.endswith('_fingerprint') else 'double'}" for name in made]
+    return rows.mapInArrow(run, ", ".join(columns))
