@@ -289,6 +289,36 @@ def test_toxic_roots_are_found_in_new_words(spark):
     assert model.severity(text("xyz")) > 0.5 > model.severity(text(""))
 
 
+#: Entities of each kind, made up for the test, and what a surrogate of theirs looks like.
+ENTITIES = {
+    "account": (
+        ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "FR1420041010050500013M02606", "NO93 8601 1117 947"],
+        r"(?:DE|GB|FR|NO)\d\d[ A-Z0-9]+",
+    ),
+    "address": (["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334", "fe80::1"], r"(?:[0-9A-Fa-f]{1,4}::?)+[0-9A-Fa-f]{1,4}"),
+    "phone": (["(415) 555-0132", "415-555-0132", "415.555.0132", "030 12345678", "0171/1234567", "06 12 34 56 78"], r"[\d(). /-]+"),
+    "person": (
+        ["Dr. Paul Meyer", "Prof. Dr. Ada Bell", "Herr Dr. Emil Braun", "Name: Joan Ward", "my name is Tom Reed", "Меня зовут Анна Петрова"],
+        r"(?:Dr\.|Prof\. Dr\.|Herr Dr\.|Name:|my name is|Меня зовут) \w+ \w+",
+    ),
+}
+
+
+@pytest.mark.parametrize("kind", ENTITIES)
+def test_surrogates_of_each_kind(spark, kind):
+    real, form = ENTITIES[kind]
+    texts = [f"It says {x}, and then {x}. +1 (826) 555-4081 {x}" for x in real]
+    for i, r in rows_by_id(surrogates.pseudonymized(table(spark, texts), "k")).items():
+        made = re.fullmatch(rf"It says ({form}), and then ({form})\. \+\d \(\d{{3}}\) \d{{3}}-\d{{4}} ({form})", r["text"])
+        assert made and made[1] == made[2] == made[3] != real[i] and r["n_entities"] == 4, (real[i], r)
+        assert kind == "person" or re.sub("[0-9A-Za-z]", "x", made[1]) == re.sub("[0-9A-Za-z]", "x", real[i])
+
+
+def test_surrogates_leave_other_numbers_and_names(spark):
+    texts = ["At 12:30:45 std::add of 3::x, part AB12 and ROOM 1234, in 2020-2024, 555-0132, 1.234.567, The Red House", "00:1a:2b:3c:4d:5e"]
+    assert [r["text"] for r in surrogates.pseudonymized(table(spark, texts), "k").orderBy("doc_id").collect()] == texts
+
+
 def test_surrogates_settle_where_real_entities_fill_their_format(spark):
     # All addresses of the form x@y.co, made up here.
     letters = "abcdefghijklmnopqrstuvwxyz"
