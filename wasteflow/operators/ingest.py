@@ -204,25 +204,31 @@ POSITION_SLOTS = 1 << 24
 ALIAS_SLOTS = 64
 
 
-def resolve_columns(cells: DataFrame, aliases: DataFrame) -> DataFrame:
-    """0-based column of each matched field per file, with its match pass.
+def keyed_layouts(cells: DataFrame) -> DataFrame:
+    """`layout`, equal for equal headers, beside the header cells."""
+    return cells.withColumn("layout", F.sha2(F.to_json("header"), 256))
+
+
+def match_layouts(cells: DataFrame, aliases: DataFrame) -> DataFrame:
+    """0-based column and match pass of each matched field, per distinct layout.
 
     Pass 1 tries each alias in order, exactly, then ignoring case; pass 2
     takes the leftmost header whose key contains the alias key.  Blank
     headers are skipped and a repeated header keeps its leftmost column.
 
-    Header texts repeat across files, so the aliases (a fixed list of about
-    a hundred names, broadcast) are tested once per distinct header text;
-    the matches are joined back to each file's header cells by text.  A
-    text common to every file is a hot key there, so the match table (one
-    row per matching text and alias) is checkpointed, and the join is left to
-    AQE, which broadcasts a small side and splits skewed partitions."""
+    Reports of one system share their header, so far fewer layouts than files
+    are matched.  Header texts repeat across layouts in turn: the aliases (a
+    fixed list of about a hundred names, broadcast) are tested once per
+    distinct text, and joined back to the layouts by text.  The join is left
+    to AQE, which broadcasts a small side and splits skewed partitions."""
     header = (
-        cells.select("file_name", F.posexplode("header").alias("position", "raw"))
+        cells.select("layout", "header").distinct()
+        .select("layout", F.posexplode("header").alias("position", "raw"))
         .withColumn("text", clean_text("raw"))
         .filter(F.col("text") != "")
-        .groupBy("file_name", "text")
+        .groupBy("layout", "text")
         .agg(F.min("position").alias("position"))
+        .checkpoint()
     )
     vocab = header.select("text").distinct().select(
         "text", F.lower("text").alias("text_lower"), header_key("text").alias("text_key")
@@ -234,35 +240,38 @@ def resolve_columns(cells: DataFrame, aliases: DataFrame) -> DataFrame:
     ).select(
         "text",
         "field",
-        F.when(exact_pass, F.lit(1)).otherwise(F.lit(2)).alias("pass"),
         (
             (F.when(exact_pass, F.lit(1)).otherwise(F.lit(2)) * ALIAS_SLOTS + F.col("alias_rank")) * 2
             + F.when(exact_pass & (F.col("text") == F.col("alias")), F.lit(0)).otherwise(F.lit(1))
         ).cast("bigint").alias("rank"),
     )
-    matches = matches.checkpoint()
     packed = F.col("rank") * POSITION_SLOTS + F.col("position")
-    best = header.join(matches, "text", "inner").groupBy("file_name", "field").agg(F.min(packed).alias("_best"))
+    best = header.join(matches, "text", "inner").groupBy("layout", "field").agg(F.min(packed).alias("_best"))
     return best.select(
-        "file_name",
+        "layout",
         "field",
         (F.col("_best") % POSITION_SLOTS).cast("int").alias("position"),
         F.floor(F.col("_best") / (POSITION_SLOTS * ALIAS_SLOTS * 2)).cast("int").alias("pass"),
     )
 
 
+def resolve_columns(cells: DataFrame, aliases: DataFrame) -> DataFrame:
+    """0-based column of each matched field per file, with its match pass (see match_layouts)."""
+    keyed = keyed_layouts(cells).checkpoint()
+    return keyed.join(match_layouts(keyed, aliases), "layout").select("file_name", "field", "position", "pass")
+
+
 def layout_plan(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per file: picked sheet, header row and a position per field.
 
     The header row of each file (one small row per file) is checkpointed, so
     the pass over the sheet rows that finds it runs once; column matching
     and the plan are derived from it."""
-    cells = header_cells(rows, detect_header(rows)).checkpoint()
-    cols = resolve_columns(cells, aliases)
-    wide = cols.groupBy("file_name").agg(
+    cells = keyed_layouts(header_cells(rows, detect_header(rows))).checkpoint()
+    wide = match_layouts(cells, aliases).groupBy("layout").agg(
         *[F.max(F.when(F.col("field") == f, F.col("position"))).alias(f"pos_{f}") for f in FIELD_NAMES]
     )
-    return _on_file(cells.select("file_name", "sheet_no", "header_row"), wide, "left")
+    return cells.select("file_name", "sheet_no", "header_row", "layout").join(wide, "layout", "left").drop("layout")
 
 
 def project_lines(rows: DataFrame, plan: DataFrame) -> DataFrame:

@@ -165,16 +165,20 @@ def read_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return parsed.filter(F.col("error").isNull()).select("file", "sheet_no", "row_no", "cells")
 
 
+# Queries that need one row per sheet group on the scan; those that go on to
+# columns and lines use the rows stored by file.
+
+
 def _rows(spark: SparkSession, root: str) -> DataFrame:
     return clustered_rows(tb.scan_sheet_rows(spark, root))
 
 
 def pick_sheet(spark: SparkSession, root: str) -> DataFrame:
-    return ing.pick_sheet(_rows(spark, root))
+    return ing.pick_sheet(tb.scan_sheet_rows(spark, root))
 
 
 def detect_header(spark: SparkSession, root: str) -> DataFrame:
-    return ing.detect_header(_rows(spark, root))
+    return ing.detect_header(tb.scan_sheet_rows(spark, root))
 
 
 def resolve_columns(spark: SparkSession, root: str) -> DataFrame:
