@@ -15,11 +15,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wasteflow.functions.columns import lookup_key
-from wasteflow.operators.warehouse import CANCELLED_PREFIX
+from wasteflow.functions.columns import lookup_key, parse_date
+from wasteflow.operators.warehouse import CANCELLED_PREFIX, NOT_RECEIVED
 
 TONNES = "decimal(38,4)"
 # Scale kept while summing, so that kilograms converted to tonnes are not
@@ -35,6 +35,15 @@ BAND_EDGES = (1000, 2000, 5000, 10000, 20000, 50000)
 
 PERIOD_MONTHS = (1, 3, 6, 12, 24)
 
+# Places that small municipalities are pooled into, from the smallest up.
+POOLS = ("mesorregiao", "uf", "pais")
+COUNTRY = "BR"
+
+
+def in_scope(facts: DataFrame) -> DataFrame:
+    """Manifests that reports count: all but cancelled ones."""
+    return facts.filter(~F.coalesce(F.upper("situacao").startswith(CANCELLED_PREFIX), F.lit(False)))
+
 
 def scoped_tonnes(
     facts: DataFrame,
@@ -57,13 +66,12 @@ def scoped_tonnes(
         F.col("_factor").isNotNull()
     )
     class_names = classes.select("codigo_classe", F.col("descricao").alias("classe"))
-    scoped_facts = facts.filter(
-        ~F.coalesce(F.upper("situacao").startswith(CANCELLED_PREFIX), F.lit(False))
-    ).select(
+    scoped_facts = in_scope(facts).select(
         "numero_mtr",
         "situacao",
         "tratamento",
         "data_emissao",
+        "data_recebimento",
         "gerador_cpf_cnpj",
         "transportador_cpf_cnpj",
         "destinador_cpf_cnpj",
@@ -253,3 +261,91 @@ def monthly_volume_extract(
         (F.col("_t") / F.lit(months)).cast(TONNES).alias("toneladas_mes"),
         F.col("tratamento").alias("tratamento_principal"),
     )
+
+
+def pooled_volumes(
+    scoped: DataFrame, municipalities: DataFrame, min_generators: int = 3, edges: Sequence[int] = BAND_EDGES
+) -> DataFrame:
+    """Tonnes per place, class and year, where no row covers fewer than
+    `min_generators` generators.
+
+    A municipality with enough generators is a place of its own.  Those left
+    over are pooled per mesoregion, those of pools still too small per state,
+    then for the country; what is too small even there is left out.  A
+    generator is registered in one municipality, so the counts of a pool's
+    municipalities add up, and pooling works on one row per municipality."""
+    places = municipalities.select(
+        "codigo_municipio_ibge",
+        F.col("codigo_municipio_ibge").cast("string").alias("municipio"),
+        F.col("mesorregiao_id").cast("string").alias("mesorregiao"),
+        "uf",
+    )
+    rows = (
+        scoped.groupBy("codigo_municipio_ibge", "classe", "ano")
+        .agg(F.sum("toneladas").alias("_t"), F.count_distinct("gerador_cpf_cnpj").alias("_n"))
+        .join(places, "codigo_municipio_ibge", "left")
+        .withColumn("pais", F.lit(COUNTRY))
+        .withColumn("nivel", F.when(F.col("municipio").isNotNull() & (F.col("_n") >= min_generators), F.lit("municipio")))
+    )
+    for pool in POOLS:
+        left = F.col("nivel").isNull() & F.col(pool).isNotNull()
+        generators = F.sum(F.when(left, F.col("_n"))).over(Window.partitionBy("classe", "ano", pool))
+        rows = rows.withColumn("nivel", F.when(left & (generators >= min_generators), F.lit(pool)).otherwise(F.col("nivel")))
+    local = F.coalesce(*[F.when(F.col("nivel") == level, F.col(level)) for level in ("municipio", *POOLS)])
+    toneladas = F.sum("_t").cast(TONNES)
+    return (
+        rows.filter(F.col("nivel").isNotNull())
+        .groupBy("nivel", local.alias("local"), "classe", "ano")
+        .agg(toneladas.alias("toneladas"), band(toneladas, edges).alias("faixa"), F.sum("_n").alias("geradores"))
+    )
+
+
+def facility_mass_balance(facts: DataFrame, scoped: DataFrame) -> DataFrame:
+    """Per receiving facility and month of receipt: tonnes taken in, tonnes
+    sent on as generator, and the running balance of both.
+
+    Only manifests with a receipt date count.  Tonnes are summed per month
+    first, so the window of a facility holds one row per month."""
+    arrived = F.col("data_recebimento") != parse_date(F.lit(NOT_RECEIVED))
+    facilities = in_scope(facts).filter(arrived).select(F.col("destinador_cpf_cnpj").alias("cpf_cnpj")).distinct()
+    none = F.lit(0).cast(TONNES_EXACT)
+
+    def side(party: str, taken_in: Column, sent_on: Column) -> Column:
+        return F.struct(F.col(party).alias("cpf_cnpj"), taken_in.alias("_in"), sent_on.alias("_out"))
+
+    sides = F.array(side("destinador_cpf_cnpj", F.col("toneladas"), none), side("gerador_cpf_cnpj", none, F.col("toneladas")))
+    monthly = (
+        scoped.filter(arrived)
+        .select(F.trunc("data_recebimento", "MM").alias("mes"), F.inline(sides))
+        .groupBy("cpf_cnpj", "mes")
+        .agg(F.sum("_in").alias("_in"), F.sum("_out").alias("_out"))
+        .join(facilities, "cpf_cnpj", "left_semi")
+    )
+    so_far = Window.partitionBy("cpf_cnpj").orderBy("mes").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.select(
+        "cpf_cnpj",
+        "mes",
+        F.col("_in").cast(TONNES).alias("entrada"),
+        F.col("_out").cast(TONNES).alias("saida"),
+        F.sum(F.col("_in") - F.col("_out")).over(so_far).cast(TONNES).alias("saldo"),
+    )
+
+
+def report_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Groups whose values differ between two editions of a report.
+
+    `change` is 'new', 'gone' or 'changed'; `before` and `after` hold the
+    values as structs, NULL in the edition that lacks the group.  A NULL key
+    is a key like any other."""
+    value = F.struct(*values)
+    none = F.lit(None).cast(after.select(value.alias("v")).schema["v"].dataType)
+    both = before.select(*keys, value.alias("before"), none.alias("after")).unionByName(
+        after.select(*keys, none.alias("before"), value.alias("after"))
+    )
+    change = F.when(F.col("before").isNull(), F.lit("new")).when(F.col("after").isNull(), F.lit("gone")).otherwise(F.lit("changed"))
+    return (
+        both.groupBy(*keys)
+        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+        .filter(~F.col("before").eqNullSafe(F.col("after")))
+        .select(*keys, change.alias("change"), "before", "after")
+    )

@@ -25,6 +25,7 @@ from wasteflow.functions.columns import (
     parse_date,
     waste_code,
 )
+from wasteflow.operators.entities import PLACEHOLDER_IDS, SITE_CODE_LEN
 from wasteflow.operators.merge import upsert
 
 PARTY_JSON = (
@@ -143,6 +144,39 @@ def unlisted_parties(staging: DataFrame, stakeholders: DataFrame) -> DataFrame:
     )
 
 
+def site_ids(stakeholders: DataFrame) -> DataFrame:
+    """(unidade, cpf_cnpj) of the sites for which stakeholders name exactly one tax id."""
+    ids = digits_only("cpf_cnpj")
+    return (
+        stakeholders.filter(~ids.isin(*PLACEHOLDER_IDS))
+        .groupBy(clip_text(clean_text("unidade"), SITE_CODE_LEN).alias("unidade"))
+        .agg(F.min(ids).alias("cpf_cnpj"), F.max(ids).alias("_last"))
+        .filter((F.col("unidade") != "") & (F.col("cpf_cnpj") == F.col("_last")))
+        .select("unidade", "cpf_cnpj")
+    )
+
+
+def fill_missing_ids(staging: DataFrame, stakeholders: DataFrame) -> DataFrame:
+    """Staged manifests whose parties without a tax id take the one of their site.
+
+    The id is written into the party's JSON and its flat column, as if it had
+    been reported; `gerador_filled` and the like tell it, NULL where nothing
+    was filled in.  Ids that were reported stay as they are."""
+    lacking = party_keys(staging).filter(F.col("cpf_cnpj").isin(*PLACEHOLDER_IDS) & F.col("unidade").isNotNull())
+    found = (
+        lacking.drop("cpf_cnpj")
+        .join(site_ids(stakeholders), "unidade")
+        .groupBy("numero")
+        .agg(*[F.max(F.when(F.col("role") == role, F.col("cpf_cnpj"))).alias(f"{js}_filled") for role, js, _, _ in ROLES])
+    )
+    out = staging.join(found, "numero", "left")
+    for _, js, flat, _ in ROLES:
+        filled = F.col(f"{js}_filled")
+        party = F.to_json(F.from_json(F.col(js), PARTY_JSON).withField("CpfCnpj", filled))
+        out = out.withColumn(js, F.when(filled.isNotNull(), party).otherwise(F.col(js))).withColumn(flat, F.coalesce(filled, flat))
+    return out
+
+
 def unpivot_parties(staging: DataFrame) -> DataFrame:
     """Raw party fields per staged manifest, in generator, carrier, receiver order.
 

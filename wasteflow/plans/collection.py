@@ -37,8 +37,12 @@ def collection_planning_job(
     """Plan downloads up to the cut-off day, merge them into the requests
     table and record the planned coverage on the stakeholders."""
     run = run or Run(spark, "collection_planning_job")
-    stakeholders = tb.stakeholders(spark, root)
-    requests = tb.requests(spark, root)
+    written = plan_collection(run, tb.stakeholders(spark, root), tb.requests(spark, root), base)
+    return written["requests"].select("url", "unidade", "status", "created_dt")
+
+
+def plan_collection(run: Run, stakeholders: DataFrame, requests: DataFrame, base: str = cov.BASE_URL) -> dict[str, DataFrame]:
+    """The requests and stakeholders tables after planning (written)."""
     planned = run.write(plan(stakeholders, run.as_of, run.origin, base), "planned")
     written = run.write_all(
         {
@@ -46,10 +50,9 @@ def collection_planning_job(
             "stakeholders": cov.advance_coverage(stakeholders, run.as_of, run.run_ts, run.origin),
         }
     )
-    merged = written["requests"]
-    added = merged.join(requests.select("url"), "url", "left_anti")
+    added = written["requests"].join(requests.select("url"), "url", "left_anti")
     run.write(planning_counts(stakeholders, planned, added, run.as_of, run.origin), "metrics")
-    return merged.select("url", "unidade", "status", "created_dt")
+    return written
 
 
 def open_manifest_recollection_job(

@@ -14,7 +14,7 @@ import datetime as dt
 import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +68,10 @@ class Run:
         base = self.root or output_root(self.spark)
         return f"{base}/{self.job}/{self.run_id}"
 
+    def stage(self, name: str) -> Run:
+        """A stage of this run, whose tables go to a folder of its own within the run's."""
+        return replace(self, job=f"{self.job}/{self.run_id}", run_id=name)
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wasteflow.operators import ingest as ing
+from wasteflow.operators import reports as rp
 from wasteflow.operators import warehouse as wh
 from wasteflow.plans import normalize as nz
 from wasteflow.plans.context import Run, ensure_checkpoint_dir
@@ -82,3 +83,75 @@ def quarantine_replay_job(spark: SparkSession, root: str, store: Store | None =
     store = store or Store(spark, Run(spark, job).path("warehouse"))
     refresh(store, Run(spark, job), i, 1)
     return replay_quarantine(store, Run(spark, job), i, 2)
+
+
+def repair_held(store: Store, run: Run, i: nz.Inputs, number: int) -> DataFrame:
+    """Validate the manifests held in staging again, missing tax ids filled in
+    from the parties' sites.
+
+    Accepted ones move to the warehouse and to history; the others stay in
+    staging as they were.  Returns a row per held number."""
+    ensure_checkpoint_dir(run.spark)
+    filled = run.write(wh.fill_missing_ids(store.backlog(before=number), i.stakeholders), "filled", mode="overwrite")
+    verdict = run.write(wh.validate_manifests(filled, *store.parties()), "verdict", mode="overwrite")
+    ids = [f"{party}_filled" for _, party, _, _ in wh.ROLES]
+    released = filled.drop(*ids).join(verdict.filter("accepted").select("numero"), "numero", "left_semi")
+    normalize_batch(store, run, released.withColumn("held", F.lit(False)), i.seed_docs, number)
+    return filled.select("numero", *ids).join(verdict, "numero")
+
+
+def held_manifest_repair_job(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """A full refresh, then a repair of the manifests that it left in staging."""
+    i, job = nz.inputs(spark, root), "held_manifest_repair_job"
+    store = store or Store(spark, Run(spark, job).path("warehouse"))
+    refresh(store, Run(spark, job), i, 1)
+    return repair_held(store, Run(spark, job), i, 2)
+
+
+VOLUME_KEYS = ("codigo_municipio_ibge", "uf", "classe", "ano")
+VOLUME_VALUES = ("toneladas", "faixa", "geradores", "tratamento_principal")
+
+
+def merge_volumes(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Changed groups take the place of the stored ones.
+
+    A group that is gone stays as a row without values: a partition with no
+    row left would not be overwritten."""
+    changed = changes.select(*VOLUME_KEYS, *[F.col(f"after.{c}").alias(c) for c in VOLUME_VALUES])
+    if stored is None:
+        return changed
+    same_group = [stored[c].eqNullSafe(changed[c]) for c in VOLUME_KEYS]
+    return stored.join(changed, same_group, "left_anti").unionByName(changed)
+
+
+def volume_report(store: Store) -> DataFrame | None:
+    """The stored edition of the municipality volume report, or None before the first."""
+    stored = store.table("volume_report")
+    return None if stored is None else stored.filter(F.col("toneladas").isNotNull())
+
+
+def update_volume_report(store: Store, run: Run) -> DataFrame:
+    """Bring the stored report up to date with the warehouse; returns what changed.
+
+    Only partitions with a changed group are written."""
+    dims, (entities, _) = store.dimensions(), store.parties()
+    current = rp.municipality_volume_bands(rp.scoped_tonnes(store.facts(), store.items(), entities, dims.classes, dims.units))
+    before = volume_report(store)
+    before = current.filter(F.lit(False)) if before is None else before
+    changes = run.write(rp.report_changes(before, current, VOLUME_KEYS, VOLUME_VALUES), "report_changes")
+    store.merge(run, "volume_report", changes, "codigo_municipio_ibge", merge_volumes)
+    return changes.select(
+        *VOLUME_KEYS, "change", F.col("before.toneladas").alias("toneladas_before"),
+        "after.toneladas", "after.geradores", "after.tratamento_principal",
+    )
+
+
+def volume_report_update_job(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Store the volume report after a full refresh, update it after the collected
+    reports were merged, and return the groups that changed."""
+    i, job = nz.inputs(spark, root), "volume_report_update_job"
+    store = store or Store(spark, Run(spark, job).path("warehouse"))
+    refresh(store, Run(spark, job), i, 1)
+    update_volume_report(store, Run(spark, job))
+    refresh_with_reports(store, Run(spark, job), i, tb.scan_sheet_rows(spark, root), 2)
+    return update_volume_report(store, Run(spark, job))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wasteflow.operators import reports as rp
-from wasteflow.plans.context import RUN_TS
+from wasteflow.plans.context import RUN_TS, Run
 from wasteflow.plans.normalize import Warehouse, build_warehouse, inputs
 
 # Last complete month of the default planning day.
@@ -55,3 +55,17 @@ def monthly_volume_extract(
 ) -> DataFrame:
     """Mean monthly tonnes and main treatment per municipality and class or code."""
     return rp.monthly_volume_extract(scoped_of(warehouse_of(spark, root)), as_of_month, months, by, **filters)
+
+
+def market_report_release_job(spark: SparkSession, root: str, min_generators: int = 3, run: Run | None = None) -> DataFrame:
+    """Publish tonnes per place, class and year, small places pooled so that
+    no figure tells about fewer than `min_generators` generators."""
+    w = warehouse_of(spark, root)
+    run = run or Run(spark, "market_report_release_job")
+    return run.write(rp.pooled_volumes(scoped_of(w), w.dims.municipalities, min_generators), "market_report")
+
+
+def facility_mass_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Tonnes taken in and sent on by each receiving facility per month, with the running balance."""
+    w = warehouse_of(spark, root)
+    return rp.facility_mass_balance(w.manifests.facts, scoped_of(w))

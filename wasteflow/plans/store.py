@@ -116,6 +116,15 @@ class Store(BatchTables):
 
     # ------------------------------------------------------------- contents
 
+    def parties(self) -> tuple[DataFrame, DataFrame]:
+        """Entities and sites, without rows in an empty store."""
+        nobody = lambda schema: self.spark.createDataFrame([], schema)
+        entities, sites = self.table("entities"), self.table("sites")
+        return (
+            nobody("cpf_cnpj string") if entities is None else entities,
+            nobody("cpf_cnpj string, unidade string") if sites is None else sites,
+        )
+
     def dimensions(self, before: int | None = None) -> nz.Dimensions | None:
         """Labels, codes, waste catalog and municipalities, or None in an empty store."""
         found = {name: self.read(name, before) for name in DIMENSION_KEYS}
@@ -190,12 +199,7 @@ def normalize_batch(
     that the manifests come from quarantine and not from staging."""
     known = store.dimensions(before=number)
     dims = nz.build_dimensions(seed_docs, known)
-    nobody = lambda schema: run.spark.createDataFrame([], schema)
-    entities = store.table("entities")
-    entities = nobody("cpf_cnpj string") if entities is None else entities
-    sites = store.table("sites")
-    sites = nobody("cpf_cnpj string, unidade string") if sites is None else sites
-    m = nz.build_manifests(staged, dims, entities, sites, run.run_ts, keep=lambda df: df.checkpoint())
+    m = nz.build_manifests(staged, dims, *store.parties(), run.run_ts, keep=lambda df: df.checkpoint())
     grown = {"labels": m.labels, "coded": dims.coded, "waste_catalog": m.waste, "municipalities": dims.municipalities}
     stored = dict(zip(DIMENSION_KEYS, (known.labels, known.coded, known.waste, known.municipalities))) if known else {}
     store.write_all(

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from wasteflow.functions.columns import clean_text, digits_only, json_is_valid, parse_date
 
+# Name of a site whose owner is not known.
+UNNAMED = "SEM NOME"
+
 REGISTRY_JSON = (
     "cnpj string, razao_social string, nome_fantasia string, uf string, municipio string, "
     "codigo_municipio_ibge int, cep string, logradouro string, numero string, "
@@ -99,7 +102,7 @@ def partner_entries(responses: DataFrame) -> DataFrame:
         first.withColumn("cpf_cnpj", digits_only("jur_cnpj"))
         .withColumn("endereco", clean_text("pae_endereco"))
         .filter((F.length("cpf_cnpj") == 14) & (F.col("endereco") != ""))
-        .withColumn("nome", F.when(name == "", F.lit("SEM NOME")).otherwise(name))
+        .withColumn("nome", F.when(name == "", F.lit(UNNAMED)).otherwise(name))
         .select("response_id", "fetched_at", "unidade", "cpf_cnpj", "nome", "endereco")
     )
 
