@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
@@ -79,3 +80,63 @@ def test_monthly_extract_divides_by_all_months(spark, sf001):
         if total > 0:
             want[(None if pd.isna(m) else int(m), None if (isinstance(c, float) and pd.isna(c)) else c)] = q4(total / 12)
     assert one == want
+
+
+def made_up_movements(spark, seed: int):
+    """Random transports between made-up generators and facilities, as (rows, scoped items, facts)."""
+    rng = random.Random(seed)
+    home = {f"g{n}": rng.choice([None, 1, 2, 3, 4, 5, 6, 99]) for n in range(40)}
+    dates = [None, dt.date(1900, 1, 1), *[dt.date(2024, m, d) for m in (1, 2, 5) for d in (1, 28)]]
+    moves = []
+    for n in range(300):
+        giver, taker = rng.choice(list(home)), rng.choice(["g1", "g2", "g3", "f1"])
+        moves.append((str(n), "Salvo", giver, taker, rng.choice(dates), home[giver], rng.choice([None, "A", "B", "C"]), rng.choice([None, 2023, 2024]),
+                      Decimal(rng.randrange(1, 10**6)).scaleb(-5)))
+    schema = ("numero_mtr string, situacao string, gerador_cpf_cnpj string, destinador_cpf_cnpj string, data_recebimento date, "
+              "codigo_municipio_ibge int, classe string, ano int, toneladas decimal(38,8)")
+    scoped = spark.createDataFrame(moves, schema)
+    return moves, scoped, scoped.select("numero_mtr", "situacao", "destinador_cpf_cnpj", "data_recebimento")
+
+
+def test_balances_equal_brute_force(spark):
+    moves, scoped, facts = made_up_movements(spark, 1)
+    arrived = [m for m in moves if m[4] and m[4].year > 1900]
+    month = lambda m: m[4].replace(day=1)
+    want = set()
+    for facility in {m[3] for m in arrived}:
+        taken, sent = [m for m in arrived if m[3] == facility], [m for m in arrived if m[2] == facility]
+        for mes in {month(m) for m in taken + sent}:
+            total = lambda side, keep: sum((m[8] for m in side if keep(month(m))), Decimal(0))
+            balance = total(taken, lambda x: x <= mes) - total(sent, lambda x: x <= mes)
+            want.add((facility, mes, q4(total(taken, mes.__eq__)), q4(total(sent, mes.__eq__)), q4(balance)))
+    got = [tuple(r) for r in rp.facility_mass_balance(facts, scoped).collect()]
+    assert set(got) == want and len(got) == len(want)
+
+
+def test_small_places_are_pooled_upwards(spark):
+    moves, scoped, _ = made_up_movements(spark, 2)
+    # Municipality 5 has no mesoregion, 99 is not known.
+    places = {1: (10, "SP"), 2: (10, "SP"), 3: (20, "SP"), 4: (30, "RJ"), 5: (None, "RJ"), 6: (30, "RJ")}
+    municipalities = spark.createDataFrame([(c, *p) for c, p in places.items()], "codigo_municipio_ibge int, mesorregiao_id int, uf string")
+    levels = {
+        "municipio": lambda c: c if c in places else None,
+        "mesorregiao": lambda c: places.get(c, (None,))[0],
+        "uf": lambda c: places.get(c, (None, None))[1],
+        "pais": lambda c: "BR",
+    }
+    seen = set()
+    for least in (1, 3, 5, 30):
+        want = set()
+        for classe, ano in {(m[6], m[7]) for m in moves}:
+            left = [m for m in moves if (m[6], m[7]) == (classe, ano)]
+            for nivel, place in levels.items():
+                for local in {place(m[5]) for m in left} - {None}:
+                    pool = [m for m in left if place(m[5]) == local]
+                    generators = len({m[2] for m in pool})
+                    if generators >= least:
+                        want.add((nivel, str(local), classe, ano, q4(sum(m[8] for m in pool)), "<1000", generators))
+                        left = [m for m in left if m not in pool]
+        got = [tuple(r) for r in rp.pooled_volumes(scoped, municipalities, least).collect()]
+        assert set(got) == want and len(got) == len(want)
+        seen |= {r[0] for r in got}
+    assert seen == set(levels)

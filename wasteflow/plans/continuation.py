@@ -127,15 +127,19 @@ def merge_volumes(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
 def volume_report(store: Store) -> DataFrame | None:
     """The stored edition of the municipality volume report, or None before the first."""
     stored = store.table("volume_report")
-    return None if stored is None else stored.filter(F.col("toneladas").isNotNull())
+    return None if stored is None else stored.filter(F.col("geradores").isNotNull())
 
 
-def update_volume_report(store: Store, run: Run) -> DataFrame:
-    """Bring the stored report up to date with the warehouse; returns what changed.
+def current_volumes(store: Store) -> DataFrame:
+    """The municipality volume report over the warehouse as it is now."""
+    dims, (entities, _) = store.dimensions(), store.parties()
+    return rp.municipality_volume_bands(rp.scoped_tonnes(store.facts(), store.items(), entities, dims.classes, dims.units))
+
+
+def update_volume_report(store: Store, run: Run, current: DataFrame) -> DataFrame:
+    """Store the current report as the next edition; returns what changed.
 
     Only partitions with a changed group are written."""
-    dims, (entities, _) = store.dimensions(), store.parties()
-    current = rp.municipality_volume_bands(rp.scoped_tonnes(store.facts(), store.items(), entities, dims.classes, dims.units))
     before = volume_report(store)
     before = current.filter(F.lit(False)) if before is None else before
     changes = run.write(rp.report_changes(before, current, VOLUME_KEYS, VOLUME_VALUES), "report_changes")
@@ -152,6 +156,6 @@ def volume_report_update_job(spark: SparkSession, root: str, store: Store | None
     i, job = nz.inputs(spark, root), "volume_report_update_job"
     store = store or Store(spark, Run(spark, job).path("warehouse"))
     refresh(store, Run(spark, job), i, 1)
-    update_volume_report(store, Run(spark, job))
+    update_volume_report(store, Run(spark, job), current_volumes(store))
     refresh_with_reports(store, Run(spark, job), i, tb.scan_sheet_rows(spark, root), 2)
-    return update_volume_report(store, Run(spark, job))
+    return update_volume_report(store, Run(spark, job), current_volumes(store))
