@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -127,3 +128,12 @@ def test_harvest_leaves_out_the_report_site(spark):
     assert got == {("2001", "11", "G"), ("3001", "22", "T")}
     staged = ing.to_staging(ing.nest_manifests(lines)).first()
     assert staged.cpfs_cnpjs == "11|22|33" and staged.data_recebimento == "01/01/1900"
+
+
+def test_sheet_rows_stay_with_their_file_until_nested(spark, capsys):
+    f = "landing/1/1001/r.xlsx"
+    df = sheet(spark, [(f, 1, 1, HEADER), (f, 1, 2, ["7", "Recebido", "1001", "1", "A", "150101-Papel", "KG", "1"])])
+    ing.nest_manifests(ing.project_lines(df, ing.layout_plan(df, ing.alias_table(spark)))).explain()
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
+    assert any(k.startswith("file_name#") for k in keys)
+    assert not any(k.startswith("file_name#") and "," in k for k in keys)  # one shuffle, by file alone
