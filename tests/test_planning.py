@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wasteflow.operators import coverage as cov
 from wasteflow.operators.merge import dedupe_by_order
+from wasteflow.plans.collection import plan
 from wasteflow.sources.tables import REPORT_REQUESTS, STAKEHOLDER_SITES
 
 D = dt.date
@@ -154,3 +155,20 @@ def test_split_pieces_cover_the_failed_range(spark, start, length):
     out = cov.request_fields(cov.split_failed_windows(r, dt.datetime(2026, 7, 2)).select("url")).collect()
     days = sorted(x.start_date + dt.timedelta(days=k) for x in out for k in range((x.end_date - x.start_date).days + 1))
     assert days == [start + dt.timedelta(days=k) for k in range((end - start).days + 1)]
+
+
+def physical_plan(df, capsys):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_windows_of_one_site_differ_before_they_are_expanded(spark, capsys):
+    ends = [None, D(2024, 1, 30), D(2024, 1, 31), D(2024, 1, 30), D(2024, 3, 2)]
+    s = stakeholders(spark, [("1001", str(i), end) for i, end in enumerate(ends)] + [("1002", "9", D(2024, 2, 9))])
+    planned = plan(s, D(2024, 3, 3), D(2024, 1, 10))
+    rows = planned.collect()
+    assert len({r.url for r in rows}) == len(rows)
+    assert set(rows) == set(cov.expand_requests(cov.plan_windows(s, D(2024, 3, 3), D(2024, 1, 10))).collect())
+    after_expansion = physical_plan(planned, capsys).split("Generate")[0]
+    assert "Aggregate" not in after_expansion and "Exchange" not in after_expansion
