@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wasteflow.operators import coverage as cov
 from wasteflow.operators.merge import dedupe_by_order
-from wasteflow.plans.collection import plan
+from wasteflow.plans.collection import plan, planning_counts
 from wasteflow.sources.tables import REPORT_REQUESTS, STAKEHOLDER_SITES
 
 D = dt.date
@@ -172,3 +172,13 @@ def test_windows_of_one_site_differ_before_they_are_expanded(spark, capsys):
     assert set(rows) == set(cov.expand_requests(cov.plan_windows(s, D(2024, 3, 3), D(2024, 1, 10))).collect())
     after_expansion = physical_plan(planned, capsys).split("Generate")[0]
     assert "Aggregate" not in after_expansion and "Exchange" not in after_expansion
+
+
+def test_planning_counts_compare_no_urls(spark):
+    s = stakeholders(spark, [("1001", "1", D(2024, 1, 31)), ("1002", "2", D(2024, 3, 2))])
+    planned = plan(s, D(2024, 3, 3))
+    known = cov.add_requests(spark.createDataFrame([], REPORT_REQUESTS), planned.limit(2), dt.datetime(2024, 3, 3))
+    counts = planning_counts(s, planned, known, cov.add_requests(known, planned, dt.datetime(2024, 3, 3)), D(2024, 3, 3), cov.ORIGIN)
+    assert {r.metric: r.value for r in counts.collect()} == {
+        "stakeholders": 2, "stakeholders_planned": 1, "requests_planned": 6, "requests_added": 4,
+    }
