@@ -182,3 +182,10 @@ def test_planning_counts_compare_no_urls(spark):
     assert {r.metric: r.value for r in counts.collect()} == {
         "stakeholders": 2, "stakeholders_planned": 1, "requests_planned": 6, "requests_added": 4,
     }
+
+
+def test_planned_urls_are_looked_up_without_a_sort(spark, capsys):
+    known = spark.createDataFrame([("u1", "1", "ERROR", None, None, "x")], REPORT_REQUESTS)
+    merged = cov.add_requests(known, spark.createDataFrame([("u1", "1"), ("u2", "1")], "url string, unidade string"), dt.datetime(2024, 3, 3))
+    assert sorted((r.url, r.status) for r in merged.collect()) == [("u1", "ERROR"), ("u2", "PENDING")]
+    assert "Sort" not in physical_plan(merged, capsys)
