@@ -189,3 +189,11 @@ def test_planned_urls_are_looked_up_without_a_sort(spark, capsys):
     merged = cov.add_requests(known, spark.createDataFrame([("u1", "1"), ("u2", "1")], "url string, unidade string"), dt.datetime(2024, 3, 3))
     assert sorted((r.url, r.status) for r in merged.collect()) == [("u1", "ERROR"), ("u2", "PENDING")]
     assert "Sort" not in physical_plan(merged, capsys)
+
+
+def test_requests_are_settled_without_a_sort(spark, capsys):
+    requests = spark.createDataFrame([(u, "1", "PENDING", None, None, None) for u in ("u1", "u2", "u3")], REPORT_REQUESTS)
+    found = spark.createDataFrame([("u1", "present"), ("u2", "empty"), ("u3", "missing")], "url string, state string")
+    settled = cov.settle_requests(requests, found)
+    assert sorted((r.url, r.status) for r in settled.collect()) == [("u2", "ERROR"), ("u3", "PENDING")]
+    assert "Sort" not in physical_plan(settled, capsys)
