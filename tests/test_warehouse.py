@@ -8,6 +8,8 @@ import json
 from wasteflow.operators import entities as ent
 from wasteflow.operators import warehouse as wh
 from wasteflow.operators.merge import upsert
+from wasteflow.plans import normalize as nz
+from wasteflow.plans.context import ensure_checkpoint_dir
 from wasteflow.sources import responses as rsp
 from wasteflow.sources.tables import STAGING
 
@@ -162,3 +164,22 @@ def test_partner_first_entry_per_code_then_filter(spark):
     )
     got = {tuple(x) for x in rsp.partner_addresses(r).collect()}
     assert got == {("1002", "22222222000122", "SEM NOME", "Rua 2")}
+
+
+def test_history_and_quarantine_join_no_staged_rows_again(spark, capsys):
+    ensure_checkpoint_dir(spark)
+    table = lambda schema: spark.createDataFrame([], schema)
+    dims = nz.Dimensions(
+        table("kind string, descricao string, label_key string"), None,
+        table("codigo_unidade int, sigla string, descricao string"), table("codigo_classe int, descricao string"),
+        table("codigo_residuo string, descricao string, perigoso boolean, codigo_unidade_padrao int"), None, None,
+    )
+    rows = staged(spark, [(n, "Recebido", "Aterro", ITEMS, (GEN, CAR, REC)) for n in ("1", "2", "3")])
+    verdict = spark.createDataFrame([("1", True, None), ("2", False, "bad items"), ("3", True, None)], "numero string, accepted boolean, reason string")
+    m = nz.build_manifests(rows, dims, None, None, RUN, verdict=verdict, keep=lambda df: df.checkpoint())
+    assert sorted(r.numero for r in m.history.collect()) == ["1", "3"]
+    assert [(r.numero, r.error_description) for r in m.quarantine.collect()] == [("2", "bad items")]
+    capsys.readouterr()
+    m.history.explain()
+    m.quarantine.explain()
+    assert "Join" not in capsys.readouterr().out
