@@ -183,3 +183,11 @@ def test_history_and_quarantine_join_no_staged_rows_again(spark, capsys):
     m.history.explain()
     m.quarantine.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_party_json_is_parsed_once(spark, capsys):
+    rows = staged(spark, [("1", "Recebido", "Aterro", ITEMS, (GEN, CAR, REC))])
+    capsys.readouterr()
+    wh.party_keys(rows).explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.count("from_json(") == 3  # one for each party
