@@ -137,3 +137,31 @@ def test_sheet_rows_stay_with_their_file_until_nested(spark, capsys):
     keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
     assert any(k.startswith("file_name#") for k in keys)
     assert not any(k.startswith("file_name#") and "," in k for k in keys)  # one shuffle, by file alone
+
+
+def test_rows_and_versions_travel_as_one_text_and_arrive_unchanged(spark, capsys):
+    # Cells made up for this test: quotes, control characters, blanks and a missing cell.
+    odd = ['"a\\b"', "line\nbreak\t\u0001", "", "  ", "😀 ção", "null", None]
+    header = ["Numero", "Tipo", "Situacao", "Gerador Nome", "Quantidade Indicada", "Descricao", "Tratamento"]
+    rows = [(f"r/{f}/s/{f}.xlsx", 1, 1, header) for f in "ab"]
+    rows += [(f"r/{f}/s/{f}.xlsx", 1, n + 2, [str(n), x, f, x, "0,1", x, x]) for f in "ab" for n, x in enumerate(odd)]
+    frame = sheet(spark, rows)
+    lines = ing.project_lines(frame, ing.layout_plan(frame, ing.alias_table(spark)))
+    got = {(r.file_name[2], r.number): (r.manifest_type, r.status, r.gen_name, r.description, r.treatment, r.indicated_qty) for r in lines.collect()}
+    blank = lambda x: x if x and x.strip() else None
+    assert got == {(f, str(n)): (x or "", f, x or "", blank(x), x or "", 0.1) for f in "ab" for n, x in enumerate(odd)}
+
+    manifests = ing.nest_manifests(lines)
+    latest = ing.latest_staged(manifests)
+    plain = ing.latest_per_number(ing.to_staging(manifests))
+    assert latest.schema.simpleString() == plain.schema.simpleString()
+    assert sorted(latest.collect(), key=repr) == sorted(plain.collect(), key=repr)
+    assert {r.situacao for r in latest.collect()} == {"b"}
+
+    capsys.readouterr()
+    lines.explain()
+    latest.explain()
+    plan = capsys.readouterr().out
+    for key in ("file_name", "numero"):
+        sent = plan[plan.index(f"Exchange hashpartitioning({key}#"):]
+        assert re.search(r"json", sent[: sent.index("Scan")], re.IGNORECASE)

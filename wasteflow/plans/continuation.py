@@ -36,7 +36,7 @@ def refresh_with_reports(store: Store, run: Run, i: nz.Inputs, rows: DataFrame,
     new = run.write_all(
         {
             "stakeholders": insert_stakeholder_rows(i.stakeholders, ing.harvest_stakeholders(manifests), run.run_ts),
-            "staged": upsert_staging_rows(staging, ing.latest_per_number(ing.to_staging(manifests)), run.run_ts),
+            "staged": upsert_staging_rows(staging, ing.latest_staged(manifests), run.run_ts),
         }
     )
     return refresh(store, run, nz.Inputs(new["staged"], new["stakeholders"], i.registry, i.seed_docs), number)
